@@ -55,6 +55,12 @@ class CurrentTable:
         done = glob_paths(self.spark, self._merge_dir(merge_no) + "/attempt=*/_SUCCESS")
         return done[0].rsplit("/", 1)[0] if done else None
 
+    def latest(self) -> int | None:
+        """Number of the newest finished merge, or None before the first."""
+        done = glob_paths(self.spark, f"{self.root}/merge=*/attempt=*/_SUCCESS")
+        nums = [int(p.split("/merge=")[1].split("/")[0]) for p in done]
+        return max(nums) if nums else None
+
     def has_snapshot(self, merge_no: int) -> bool:
         return self.snapshot_path(merge_no) is not None
 
