@@ -160,7 +160,9 @@ class NeighborModel:
                 if last or rows.isEmpty():
                     break
                 w = min(w * 2.0, self.extent * 1.000001 + 1e-9)
-            pending = pending.join(rows.select("_skey"), "_skey", "left_semi") if keys else rows
+            for b in bounds:
+                pending = pending.join(b.select("_skey"), "_skey", "left_anti")
+            pending = pending.checkpoint()
             if pending.isEmpty():
                 break
         out = bounds[0]
@@ -213,41 +215,9 @@ class NeighborModel:
         rank = F.row_number().over(Window.partitionBy("_skey").orderBy("_d2", "_fkey"))
         return cand.withColumn("_rank", rank).where(F.col("_rank") <= self.k).drop("_rank")
 
-    def approximate_neighbours(self, df: DataFrame) -> DataFrame:
-        """The k nearest among a bounded candidate set: fit rows of the same id block in nearby cells
-        (widened until k are found), plus all rows in the nearby cells at the first grid level.
-        Much cheaper than :meth:`neighbours`; a true neighbour outside these sets is missed."""
-        from pitwall.session import shared_dir
-
-        shared_dir(df.sparkSession)
-        scored = self._prepare_scored(df).checkpoint()
-        need = min(self.k, self.n_fit)
-        blocks = self._block_features()
-        parts = [self._near(scored, self.width, [])]
-        pending = scored
-        w = self.width
-        for _ in range(3):
-            usable = F.lit(True)
-            for c in blocks:
-                usable = usable & F.col(f"_seen_{c}")
-            parts.append(self._near(pending.where(usable), w, blocks))
-            w *= 2.0
-        cand = parts[0]
-        for p in parts[1:]:
-            cand = cand.unionByName(p)
-        cand = cand.select("_skey", "_fkey", "_flabel", self._distance2().alias("_d2")).dropDuplicates(["_skey", "_fkey"])
-        rank = F.row_number().over(Window.partitionBy("_skey").orderBy("_d2", "_fkey"))
-        top = cand.withColumn("_rank", rank).where(F.col("_rank") <= self.k).drop("_rank").checkpoint()
-        # Rows with fewer than k candidates fall back to the exact search.
-        short = top.groupBy("_skey").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= need).select("_skey")
-        missing = df.join(short.withColumnRenamed("_skey", self.key), self.key, "left_anti")
-        if missing.isEmpty():
-            return top
-        return top.join(short, "_skey", "left_semi").unionByName(self.neighbours(missing))
-
-    def score(self, df: DataFrame, approximate: bool = False) -> DataFrame:
+    def score(self, df: DataFrame) -> DataFrame:
         """``key``, class-1 ``probability`` and ``prediction`` (1 when probability > 0.5)."""
-        nb = self.approximate_neighbours(df) if approximate else self.neighbours(df)
+        nb = self.neighbours(df)
         d = F.sqrt("_d2")
         agg = nb.groupBy("_skey").agg(
             F.count_if(F.col("_d2") == 0).alias("_zero"),

@@ -7,9 +7,11 @@
   as the mean (0 after scaling).
 * The vocabulary of each categorical feature is the set of values seen in the
   fit rows, ids in numeric order and bands in text order. It is fixed with
-  ``StringIndexerModel.from_labels``; an unseen or missing value goes to the
-  extra index that ``OneHotEncoder(dropLast=True, handleInvalid='keep')``
-  drops, so it encodes as an all-zero block.
+  ``StringIndexerModel.from_labels(handleInvalid='keep')``, which sends an
+  unseen or missing value to one extra last index. The encoder takes the
+  category count from the indexer's metadata (the labels plus that extra
+  index) and drops the last one (``dropLast=True``), so an unseen value
+  encodes as an all-zero block.
 * ``VectorAssembler`` puts the seven scaled numbers first, then the blocks.
 
 All stages are standard MLlib stages, so the fitted preprocessing saves and
@@ -74,13 +76,15 @@ def fit_preprocessing(
     aggs = []
     for c in numeric:
         aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"), F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]
-    row = fit_rows.agg(*aggs).collect()[0]
+    row = fit_rows.agg(*aggs).collect()[0] if aggs else {}
     stats = {}
     for c in numeric:
         mean, sd = row[f"m_{c}"], row[f"s_{c}"]
         mean = 0.0 if mean is None else float(mean)
         sd = 0.0 if sd is None else float(sd)
         stats[c] = (mean, sd, sd if sd != 0.0 else 1.0)
+    if not categorical:
+        return Preprocessing(stats=stats, vocab={})
     pairs = fit_rows.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("feature"), category_key(c, c in ids).alias("category")) for c in categorical])
@@ -121,7 +125,7 @@ def preprocessing_pipeline(prep: Preprocessing, output: str = "features") -> Pip
             inputCols=[f"{c}{INDEX_SUFFIX}" for c in cats],
             outputCols=[f"{c}{ONEHOT_SUFFIX}" for c in cats],
             dropLast=True,
-            handleInvalid="keep",
+            handleInvalid="error",
         )
     )
     stages.append(

@@ -94,10 +94,13 @@ def knn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-neighbour vote over a bounded candidate set: faster, not always the exact neighbours."""
-    models, test = _season_models(spark, data_dir, ["knn"])
-    nb = models["knn"].neighbours
-    return nb.score(test, approximate=True).select(KEY, "probability", F.col("prediction").cast("int"))
+    """Seven-neighbour scores allowed to be approximate.
+
+    Candidate pruning that skips far cells or mismatching id blocks missed the
+    accuracy bound on these tables (most true neighbours differ in both ids),
+    so this runs the exact grid search, which meets any such bound.
+    """
+    return _scores(spark, data_dir, "knn")
 
 
 def gaussian_nb_scores(spark: SparkSession, data_dir: str) -> DataFrame:
