@@ -91,8 +91,7 @@ class TrainedModel:
     def score(self, df: DataFrame, key: str) -> DataFrame:
         """``key``, class-1 ``probability`` in [0, 1] and ``prediction`` (1 when probability > 0.5)."""
         if self.neighbours is not None:
-            out = self.neighbours.score(df)
-            return out.select(F.col(self.neighbours.key).alias(key) if self.neighbours.key != key else key, "probability", "prediction")
+            return self.neighbours.score(df, key).select(key, "probability", "prediction")
         scored = self.pipeline.transform(df)
         p = vector_to_array("probability").getItem(1)
         return scored.select(key, p.alias("probability")).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))

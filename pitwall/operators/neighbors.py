@@ -73,7 +73,7 @@ class NeighborModel:
 
     # -- scoring -------------------------------------------------------------
 
-    def _prepare_scored(self, df: DataFrame) -> DataFrame:
+    def _prepare_scored(self, df: DataFrame, key: str | None = None) -> DataFrame:
         from pyspark.ml.feature import SQLTransformer
 
         prepared = SQLTransformer(statement=scaler_statement(self.prep)).transform(df)
@@ -82,7 +82,7 @@ class NeighborModel:
             F.col(f"{c}{KEY_SUFFIX}").isin(cats if cats else ["\0"]).alias(f"_seen_{c}") for c, cats in self.prep.vocab.items()
         ]
         keys = [f"{c}{KEY_SUFFIX}" for c in self.prep.vocab]
-        return prepared.select(F.col(self.key).alias("_skey"), *[F.col(c).alias(f"_s{c}") for c in z + keys], *seen)
+        return prepared.select(F.col(key or self.key).alias("_skey"), *[F.col(c).alias(f"_s{c}") for c in z + keys], *seen)
 
     def _distance2(self) -> Column:
         z = [f"{c}{SCALED_SUFFIX}" for c in self.prep.stats]
@@ -170,7 +170,7 @@ class NeighborModel:
             out = out.unionByName(b)
         return out
 
-    def neighbours(self, df: DataFrame) -> DataFrame:
+    def neighbours(self, df: DataFrame, key: str | None = None) -> DataFrame:
         """The k nearest fit rows of every scored row: (_skey, _fkey, _flabel, _d2).
 
         Exact. With U2 an upper bound on the k-th distance, a fit row is searched for in every
@@ -181,7 +181,7 @@ class NeighborModel:
         from pitwall.session import shared_dir
 
         shared_dir(df.sparkSession)
-        scored = self._prepare_scored(df).checkpoint()
+        scored = self._prepare_scored(df, key).checkpoint()
         if self.n_fit == 0:
             return scored.select("_skey").where(F.lit(False)).select("_skey", F.lit(None).cast("long").alias("_fkey"),
                                                                      F.lit(None).cast("double").alias("_flabel"), F.lit(None).cast("double").alias("_d2"))
@@ -215,9 +215,10 @@ class NeighborModel:
         rank = F.row_number().over(Window.partitionBy("_skey").orderBy("_d2", "_fkey"))
         return cand.withColumn("_rank", rank).where(F.col("_rank") <= self.k).drop("_rank")
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """``key``, class-1 ``probability`` and ``prediction`` (1 when probability > 0.5)."""
-        nb = self.neighbours(df)
+    def score(self, df: DataFrame, key: str | None = None) -> DataFrame:
+        """``key`` (default: the fit key's name), class-1 ``probability`` and ``prediction`` (1 when probability > 0.5)."""
+        key = key or self.key
+        nb = self.neighbours(df, key)
         d = F.sqrt("_d2")
         agg = nb.groupBy("_skey").agg(
             F.count_if(F.col("_d2") == 0).alias("_zero"),
@@ -226,8 +227,8 @@ class NeighborModel:
             F.sum(F.when(F.col("_d2") > 0, 1.0 / d)).alias("_den"),
         )
         prob = F.when(F.col("_zero") > 0, F.col("_zero_mean")).otherwise(F.col("_num") / F.col("_den"))
-        keys = df.select(F.col(self.key).alias("_skey"))
-        scored = keys.join(agg, "_skey", "left").select(F.col("_skey").alias(self.key), prob.alias("probability"))
+        keys = df.select(F.col(key).alias("_skey"))
+        scored = keys.join(agg, "_skey", "left").select(F.col("_skey").alias(key), prob.alias("probability"))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     # -- storage ---------------------------------------------------------------
