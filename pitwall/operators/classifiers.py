@@ -6,14 +6,14 @@ distance-weighted nearest neighbours, is :class:`NeighborModel`. Preprocessing
 is fitted once on the fit rows, the assembled fit rows are stored once, and
 every estimator reads them.
 
-Settings follow the reference models: logistic regression with an L2 penalty
+Default settings: logistic regression with an L2 penalty
 of C = 1 on the summed log loss (``regParam = 1 / n``, unstandardised, free
 intercept); a Gini tree grown to purity (depth 30 is MLlib's limit); a
 200-tree random forest on bootstrap samples with sqrt(features) per split;
 Gaussian naive Bayes; and 100 rounds of depth-6 boosted trees at rate 0.3 on
 log loss. MLlib bins continuous thresholds (``maxBins``) and fits boosted
-trees with first-order leaf values, so those three match the reference models
-in quality, not split for split.
+trees with first-order leaf values, so those three match exact-split trees
+and second-order boosting in quality, not split for split.
 """
 
 from __future__ import annotations

@@ -109,18 +109,20 @@ def with_history(ctx: DataFrame, finish_frame: tuple[int, int] = (-(FORM_WINDOW
     resultId), means of grid over the row and its 4 predecessors and of
     positionOrder over ``finish_frame``.
     """
-    from pitwall.session import shared_dir
-
-    shared_dir(ctx.sparkSession)
-    # Each history step reads its input twice (cell counts, then rows); checkpointing the
-    # input once keeps the version merge and the joins from running again in every branch.
-    ctx = ctx.checkpoint()
-    driver = history_positions(
-        ctx,
-        "driverId",
-        ("year", "round"),
-        {"driver_experience": ("resultId",), "_driver_seq": ("constructorId", "resultId")},
-    ).checkpoint()
+    from pitwall.sources.sinks import materialized
+
+    # Each history step reads its input twice (cell counts, then rows); storing the input
+    # once keeps the version merge and the joins from running again in every branch.
+    ctx = materialized(ctx, "race_context")
+    driver = materialized(
+        history_positions(
+            ctx,
+            "driverId",
+            ("year", "round"),
+            {"driver_experience": ("resultId",), "_driver_seq": ("constructorId", "resultId")},
+        ),
+        "driver_history",
+    )
     both = history_positions(driver, "constructorId", ("year", "round"), {"constructor_experience": ("driverId", "resultId")})
     rolled = rolling_means(
         both,

@@ -24,6 +24,18 @@ def stored(spark: SparkSession, df: DataFrame, job: str, path: str | None = None
     return spark.read.parquet(out)
 
 
+def materialized(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as parquet under the shared folder and read back.
+
+    Cuts the lineage like ``checkpoint()``, with columnar, compressed files that
+    later stages read with column pruning.
+    """
+    spark = df.sparkSession
+    out = new_output_dir(spark, job)
+    df.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header; quotes inside cells are doubled, nulls are empty cells."""
     (
