@@ -29,3 +29,27 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, query):
     path = data_dir(folder)
     assert_same_rows(job(spark, path), duck(path), query)
+
+
+def test_current_table_merges_in_batches_and_reruns(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pitwall.plans.prepare import current_results
+    from pitwall.sources.current_table import CurrentTable
+    from pitwall.sources.tables import RESULT_COLUMNS, read_table
+
+    raw = read_table(spark, data_dir("odd"), "results", RESULT_COLUMNS)
+    cuts = raw.select(F.percentile_approx(F.unix_micros(F.col("loaded_at").cast("timestamp")), [0.3, 0.6], 1000)).collect()[0][0]
+    micros = F.unix_micros(F.col("loaded_at").cast("timestamp"))
+    batches = [raw.where(micros <= cuts[0]), raw.where((micros > cuts[0]) & (micros <= cuts[1])), raw.where(micros > cuts[1])]
+    table = CurrentTable(spark, str(tmp_path / "current"), "resultId", "loaded_at")
+    # Apply the batches newest first: an older version arriving late must not replace a newer one.
+    for i, b in enumerate(reversed(batches)):
+        table.merge(b, i)
+    table.merge(batches[0], 3)
+    table.merge(batches[0], 3)  # a merge that is run again changes nothing
+    got = table.read(table.latest())
+    want = current_results(raw)
+    assert table.latest() == 3
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
