@@ -112,8 +112,9 @@ class NeighborModel:
 
         return [c for c in self.prep.vocab if c in ID_FEATURES][:2]
 
-    def _near(self, rows: DataFrame, w: float, keys: Sequence[str]) -> DataFrame:
-        """Candidate pairs: fit rows sharing ``keys`` in the 27 grid cells around each scored row."""
+    def _near(self, rows: DataFrame, w: float, keys: Sequence[str], differ: Sequence[str] = ()) -> DataFrame:
+        """Candidate pairs: fit rows sharing ``keys`` (and differing in ``differ``) in the 27 grid
+        cells around each scored row."""
         cells = self._cells(w, "_s")
         offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(self.dims))]
         near = rows.select(
@@ -123,6 +124,7 @@ class NeighborModel:
         fit_cells = self.fit.select("*", *self._cells(w, ""))
         on = [near[f"_c{i}"] == fit_cells[f"_c{i}"] for i in range(len(self.dims))]
         on += [near[f"_s{c}{KEY_SUFFIX}"] == fit_cells[f"{c}{KEY_SUFFIX}"] for c in keys]
+        on += [~near[f"_s{c}{KEY_SUFFIX}"].eqNullSafe(fit_cells[f"{c}{KEY_SUFFIX}"]) for c in differ]
         return near.join(fit_cells, on, "inner").select(
             *[near[c] for c in rows.columns], fit_cells["_fkey"], fit_cells["_flabel"], *[fit_cells[c] for c in self._fit_value_columns()]
         )
@@ -133,38 +135,27 @@ class NeighborModel:
     def _upper_bounds(self, scored: DataFrame) -> DataFrame:
         """Per scored row, the k-th smallest distance over some k fit rows: an upper bound U2 on the true one.
 
-        Candidates come from the row's own block (same seen id values) near it on the grid, with the
-        width doubled until k are found; rows whose block is too small fall back to fewer keys.
+        The candidates are the fit rows in the nearby grid cells, the width doubled for rows
+        with fewer than k of them until the neighbourhood spans the fit table.
         """
         need = min(self.k, self.n_fit)
-        blocks = self._block_features()
-        key_sets = [blocks[:n] for n in range(len(blocks), -1, -1)]
         bounds: list[DataFrame] = []
         pending = scored
-        for keys in key_sets:
-            usable = F.lit(True)
-            for c in keys:
-                usable = usable & F.col(f"_seen_{c}")
-            rows = pending.where(usable)
-            w = self.width
-            while True:
-                last = w >= self.extent
-                cand = self._near(rows, w, keys).withColumn("_d2", self._distance2())
-                top = cand.withColumn("_r", F.row_number().over(Window.partitionBy("_skey").orderBy("_d2", "_fkey"))).where(
-                    F.col("_r") <= need
-                )
-                found = top.groupBy("_skey").agg(F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_u2"))
-                found = found.where(F.col("_n") >= need).select("_skey", "_u2").checkpoint()
-                bounds.append(found)
-                rows = rows.join(found, "_skey", "left_anti").checkpoint()
-                if last or rows.isEmpty():
-                    break
-                w = min(w * 2.0, self.extent * 1.000001 + 1e-9)
-            for b in bounds:
-                pending = pending.join(b.select("_skey"), "_skey", "left_anti")
-            pending = pending.checkpoint()
+        w = self.width
+        while True:
+            last = w >= self.extent
+            cand = self._near(pending, w, []).withColumn("_d2", self._distance2())
+            rank = F.row_number().over(Window.partitionBy("_skey").orderBy("_d2", "_fkey"))
+            top = cand.withColumn("_r", rank).where(F.col("_r") <= need)
+            found = top.groupBy("_skey").agg(F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_u2"))
+            found = found.where((F.col("_n") >= need) | F.lit(last)).select("_skey", "_u2").checkpoint()
+            bounds.append(found)
+            if last:
+                break
+            pending = pending.join(found, "_skey", "left_anti").checkpoint()
             if pending.isEmpty():
                 break
+            w = min(w * 2.0, self.extent * 1.000001 + 1e-9)
         out = bounds[0]
         for b in bounds[1:]:
             out = out.unionByName(b)
@@ -176,7 +167,8 @@ class NeighborModel:
         Exact. With U2 an upper bound on the k-th distance, a fit row is searched for in every
         block pattern of the id features: matching the ids in P (each mismatch elsewhere costs
         at least 2, an unseen id costs 1) leaves it a numeric radius sqrt(U2 - least cost), and
-        the grid level is chosen per row so that its 27 cells cover that radius.
+        the grid level is chosen per row so that its 27 cells cover that radius. A pattern
+        also requires the ids outside it to differ, so the patterns split the fit rows.
         """
         from pitwall.session import shared_dir
 
@@ -207,11 +199,14 @@ class NeighborModel:
                     if not last:
                         pick = pick & (F.sqrt(F.greatest(radius2, F.lit(0.0))) <= F.lit(w))
                     rows = bounded.where(pick).drop("_u2")
-                    parts.append(self._near(rows, max(w, self.extent * 1.000001) if last else w, keys))
+                    differ = [c for c in blocks if c not in keys]
+                    parts.append(self._near(rows, max(w, self.extent * 1.000001) if last else w, keys, differ))
+        # Patterns are disjoint (each fixes which ids match) and each row has one level per
+        # pattern, so every pair is found at most once.
         cand = parts[0]
         for p in parts[1:]:
             cand = cand.unionByName(p)
-        cand = cand.select("_skey", "_fkey", "_flabel", self._distance2().alias("_d2")).dropDuplicates(["_skey", "_fkey"])
+        cand = cand.select("_skey", "_fkey", "_flabel", self._distance2().alias("_d2"))
         rank = F.row_number().over(Window.partitionBy("_skey").orderBy("_d2", "_fkey"))
         return cand.withColumn("_rank", rank).where(F.col("_rank") <= self.k).drop("_rank")
 
