@@ -46,3 +46,22 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def recommended_settings(shuffle_partitions: int = 20000) -> dict[str, str]:
+    """Session settings the jobs are designed around on a large cluster.
+
+    Adaptive execution coalesces the many shuffle partitions down to about the
+    advisory size and splits skewed join partitions; broadcasts stay behind
+    Spark's size check; input splits stay near the advisory size.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(32 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }
