@@ -19,6 +19,7 @@ and second-order boosting in quality, not split for split.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -37,8 +38,11 @@ from pitwall.config import LABEL, MODEL_NAMES, SEED
 from pitwall.operators.neighbors import NeighborModel, is_neighbor_model
 from pitwall.operators.preprocessing import Preprocessing, fit_preprocessing, fit_preprocessing_model, slot_importance
 
-TREE_BINS = 256
+TREE_BINS = 64
+# Node statistics gathered per pass over the data: a larger budget grows more nodes per pass.
+TREE_MEMORY_MB = 1024
 ROWS_PER_PARTITION = 50_000
+MIN_ROWS_PER_TASK = 2_000
 TREE_MODELS = ("decision_tree", "random_forest", "boosted_trees")
 
 
@@ -49,7 +53,9 @@ def estimator(name: str, n_fit: int, seed: int = SEED, forest_trees: int = 200,
             maxIter=1000, regParam=1.0 / max(n_fit, 1), elasticNetParam=0.0, standardization=False, tol=1e-10, **common
         )
     if name == "decision_tree":
-        return DecisionTreeClassifier(maxDepth=30, maxBins=TREE_BINS, impurity="gini", seed=seed, **common)
+        return DecisionTreeClassifier(
+            maxDepth=30, maxBins=TREE_BINS, impurity="gini", seed=seed, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, **common
+        )
     if name == "gaussian_nb":
         return NaiveBayes(modelType="gaussian", **common)
     if name == "random_forest":
@@ -62,6 +68,9 @@ def estimator(name: str, n_fit: int, seed: int = SEED, forest_trees: int = 200,
             bootstrap=True,
             subsamplingRate=1.0,
             seed=seed,
+            maxMemoryInMB=TREE_MEMORY_MB,
+            cacheNodeIds=True,
+            checkpointInterval=10,
             **common,
         )
     if name == "boosted_trees":
@@ -139,9 +148,11 @@ def fit_models(
     prep_model = fit_preprocessing_model(fit_rows, prep)
     assembled = prep_model.transform(fit_rows).select(key, "features", F.col(label).cast("double").alias("_label"))
     n_fit = assembled.count()
-    # Iterative fitters run several jobs per round; keep partitions near ROWS_PER_PARTITION rows so
-    # small fit sets do not pay task overhead and large ones keep their parallelism.
-    assembled = assembled.repartition(max(1, n_fit // ROWS_PER_PARTITION)).checkpoint()
+    # Iterative fitters run several jobs per round: tiny fit sets stay in few partitions (task
+    # overhead), mid-sized ones use every core, large ones keep about ROWS_PER_PARTITION rows each.
+    cores = fit_rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, math.ceil(n_fit / MIN_ROWS_PER_TASK)), n_fit // ROWS_PER_PARTITION)
+    assembled = assembled.repartition(parts).checkpoint()
     out = {}
     for name in names:
         if name == "knn":
