@@ -100,7 +100,7 @@ def score_lines(models: dict[str, TrainedModel], lines: DataFrame) -> DataFrame:
         F.col(f"{LINE_KEY}.row_no").alias("row_no"),
         "model",
         LABEL,
-        F.least(F.greatest(F.col("probability"), F.lit(0.0)), F.lit(1.0)).alias("probability"),
+        F.when(F.col("probability").isNotNull(), F.least(F.greatest(F.col("probability"), F.lit(0.0)), F.lit(1.0))).alias("probability"),
         F.col("predicted").cast("int"),
     )
 
