@@ -32,3 +32,14 @@ def test_label_rules(spark):
     assert got == [0, 1, 1, 1, 0, None, None, None, None, None, None]
     v = uploads.validation(df).collect()[0]
     assert (v.n_rows, v.n_missing, v.n_invalid, v.n_neg, v.n_pos, v.accepted) == (11, 2, 4, 2, 3, False)
+
+
+def test_evaluation_refuses_a_file_without_both_labels(spark, tmp_path):
+    from pitwall.sources.tables import UPLOAD_CELL_COLUMNS
+
+    cols = ", ".join(f"{c} string" for c in UPLOAD_CELL_COLUMNS)
+    # Made-up upload: every line labelled 0, so the file has no positive line.
+    lines = [(3, i, None, *(["1"] * 9), "front", "strong", "0") for i in range(1, 4)]
+    files = spark.createDataFrame(lines, f"upload_id long, row_no long, uploaded_at timestamp, {cols}")
+    with pytest.raises(ValueError):
+        uploads.evaluate_file(spark, files, 3, str(tmp_path / "no-models"), "logistic_regression")
