@@ -88,9 +88,10 @@ def _listed(part: pa.RecordBatch, hashes: np.ndarray, text: np.ndarray) -> np.nd
 
 
 def _anchors(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors only say where to look, so 48 bits of their hashes are enough: a false match costs a comparison."""
     hashes, at, text = w.windows(words, offsets, ANCHOR)
     chosen = np.isin((at - offsets[text]) % PERIOD, COVER)
-    return hashes[chosen], at[chosen], text[chosen]
+    return hashes[chosen] >> np.uint64(16), at[chosen], text[chosen]
 
 
 def _anchor_sightings(batches: Batches) -> Batches:
@@ -112,7 +113,7 @@ def _window_sightings(batches: Batches) -> Batches:
         yield _sightings(hashes[near], part.column("doc_id").to_numpy()[text[near]], both=False)
 
 
-def _without_repeats(write: Callable[[bytes], bytes | str], kind: pa.DataType) -> Callable[[Batches], Batches]:
+def _without_repeats(write: Callable[[bytes], str]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for part in (part for batch in batches for part in w.slices(batch, "text", BATCH)):
             words, offsets = w.hashed_words(part.column("text"), w.SPACED)
@@ -125,32 +126,40 @@ def _without_repeats(write: Callable[[bytes], bytes | str], kind: pa.DataType) -
                 if removed[i] < removed[i + 1]:
                     found = compress(found, ~gone[offsets[i] : offsets[i + 1]])
                 kept.append(write(b" ".join(found)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(np.diff(removed)), pa.array(kept, kind)],
-                ["doc_id", "n_words", "n_removed", "kept"],
-            )
+            out = {
+                "doc_id": part.column("doc_id"),
+                "n_words": pa.array(np.diff(offsets)),
+                "n_removed": pa.array(np.diff(removed)),
+                "kept": pa.array(kept, pa.string()),
+            }
+            if "carried" in part.schema.names:
+                out["carried"] = part.column("carried")
+            yield pa.RecordBatch.from_pydict(out)
 
     return run
 
 
-def remove_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, digest: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each document without the passages that an earlier document holds as well.
 
     A word goes if one of the 13-word windows over it also starts in a document
     with a smaller id; windows are judged on the texts as given. Words are
-    whatever white space separates. Needs ``doc_id`` and ``text``; other columns
-    are ignored, and rows without an id are left out. Returns ``doc_id``,
-    ``n_words``, ``n_removed`` and ``kept``: the words left, joined by single
-    spaces (empty for a null text), or their SHA-256 if ``digest``. Rows that
-    repeat an id do not count as earlier than each other.
+    whatever white space separates. Needs ``doc_id`` and ``text``; rows without
+    an id are left out. Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept``
+    (the words left, joined by single spaces, empty for a null text, or their
+    SHA-256 if ``digest``) and ``carried``, a struct of the columns named in
+    ``carry``. Other columns are ignored. Rows that repeat an id do not count as
+    earlier than each other.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    carried = F.struct(F.lit(True).alias("_"), *carry).alias("carried")
+    docs = docs.select("doc_id", "text", *[carried] * bool(carry)).where("doc_id is not null")
     anchors = _repeated(docs.mapInArrow(_anchor_sightings, "hash long, doc_id long"), both=True)
     windows = docs.join(anchors, "doc_id", "left").mapInArrow(_window_sightings, "hash long, doc_id long")
     write = (lambda text: hashlib.sha256(text).hexdigest()) if digest else bytes.decode
-    return docs.join(_repeated(windows, both=False), "doc_id", "left").mapInArrow(
-        _without_repeats(write, pa.string()), "doc_id long, n_words long, n_removed long, kept string"
-    )
+    schema = "doc_id long, n_words long, n_removed long, kept string"
+    if carry:
+        schema += f", carried {docs.schema['carried'].dataType.simpleString()}"
+    return docs.join(_repeated(windows, both=False), "doc_id", "left").mapInArrow(_without_repeats(write), schema)
 
 
 def repeated_passages(spark, data_dir: str) -> DataFrame:
