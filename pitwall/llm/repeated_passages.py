@@ -113,7 +113,21 @@ def _window_sightings(batches: Batches) -> Batches:
         yield _sightings(hashes[near], part.column("doc_id").to_numpy()[text[near]], both=False)
 
 
-def _without_repeats(write: Callable[[bytes], str]) -> Callable[[Batches], Batches]:
+def _joined(text: str | None, gone: np.ndarray) -> bytes:
+    """The words of a text that are not gone, joined by single spaces."""
+    found = (text or "").encode().split()
+    return b" ".join(compress(found, ~gone) if gone.any() else found)
+
+
+def _digest(text: str | None, gone: np.ndarray) -> str:
+    return hashlib.sha256(_joined(text, gone)).hexdigest()
+
+
+def _text(text: str | None, gone: np.ndarray) -> str | None:
+    return _joined(text, gone).decode() if gone.any() else text
+
+
+def _without_repeats(write: Callable[[str | None, np.ndarray], str | None]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for part in (part for batch in batches for part in w.slices(batch, "text", BATCH)):
             words, offsets = w.hashed_words(part.column("text"), w.SPACED)
@@ -122,10 +136,7 @@ def _without_repeats(write: Callable[[bytes], str]) -> Callable[[Batches], Batch
             removed = np.r_[0, np.cumsum(gone)][offsets]
             kept = []
             for i, value in enumerate(part.column("text")):
-                found = (value.as_py() or "").encode().split()
-                if removed[i] < removed[i + 1]:
-                    found = compress(found, ~gone[offsets[i] : offsets[i + 1]])
-                kept.append(write(b" ".join(found)))
+                kept.append(write(value.as_py(), gone[offsets[i] : offsets[i + 1]]))
             out = {
                 "doc_id": part.column("doc_id"),
                 "n_words": pa.array(np.diff(offsets)),
@@ -146,20 +157,22 @@ def remove_repeats(docs: DataFrame, digest: bool = False, carry: tuple[str, ...]
     with a smaller id; windows are judged on the texts as given. Words are
     whatever white space separates. Needs ``doc_id`` and ``text``; rows without
     an id are left out. Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept``
-    (the words left, joined by single spaces, empty for a null text, or their
-    SHA-256 if ``digest``) and ``carried``, a struct of the columns named in
-    ``carry``. Other columns are ignored. Rows that repeat an id do not count as
-    earlier than each other.
+    and ``carried``, a struct of the columns named in
+    ``carry``. Other columns are ignored. ``kept`` is the text itself where nothing
+    goes, else the words left, joined by single spaces; with ``digest`` it is the
+    SHA-256 of the joined words in either case. Rows that repeat an id do not
+    count as earlier than each other.
     """
     carried = F.struct(F.lit(True).alias("_"), *carry).alias("carried")
     docs = docs.select("doc_id", "text", *[carried] * bool(carry)).where("doc_id is not null")
     anchors = _repeated(docs.mapInArrow(_anchor_sightings, "hash long, doc_id long"), both=True)
     windows = docs.join(anchors, "doc_id", "left").mapInArrow(_window_sightings, "hash long, doc_id long")
-    write = (lambda text: hashlib.sha256(text).hexdigest()) if digest else bytes.decode
     schema = "doc_id long, n_words long, n_removed long, kept string"
     if carry:
         schema += f", carried {docs.schema['carried'].dataType.simpleString()}"
-    return docs.join(_repeated(windows, both=False), "doc_id", "left").mapInArrow(_without_repeats(write), schema)
+    return docs.join(_repeated(windows, both=False), "doc_id", "left").mapInArrow(
+        _without_repeats(_digest if digest else _text), schema
+    )
 
 
 def repeated_passages(spark, data_dir: str) -> DataFrame:
