@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.contamination import contamination
 from pitwall.llm.mixing import mix_sources
 from pitwall.llm.near_duplicates import near_duplicates
-from pitwall.llm.quality import THRESHOLD, fit_quality, quality_score
+from pitwall.llm.text_quality import THRESHOLD, fit_quality, quality_score
 from pitwall.llm.repeated_passages import remove_repeats
 from pitwall.sources.sinks import materialized
 from pitwall.sources.tables import read_table
