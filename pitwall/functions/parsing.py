@@ -28,6 +28,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without white space at either end, tabs and line ends included."""
+    return F.trim(_col(c), F.lit(" \t\n\v\f\r"))
+
+
 def null_token(c, token: str = NULL_TOKEN) -> Column:
     """The cell, or null when its text is exactly ``token``."""
     return F.nullif(_col(c), F.lit(token))
@@ -35,7 +40,7 @@ def null_token(c, token: str = NULL_TOKEN) -> Column:
 
 def parse_long(c) -> Column:
     """Long from text that, trimmed, is an optional sign and digits; else null."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("long"))
 
 
@@ -45,13 +50,13 @@ def parse_double(c, pattern: str = DECIMAL_PATTERN) -> Column:
     The pattern guard keeps out text that Spark's cast would accept but a plain
     decimal reader would not, such as ``1d``, ``Infinity`` or ``NaN``.
     """
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(pattern), t.try_cast("double"))
 
 
 def parse_ymd_date(c) -> Column:
     """Date from trimmed text ``yyyy-M-d`` (month and day one or two digits) that is a real calendar date."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     parts = F.split(t, "-")
     y = parts.getItem(0).try_cast("int")
     m = parts.getItem(1).try_cast("int")

@@ -38,11 +38,11 @@ from pitwall.config import LABEL, MODEL_NAMES, SEED
 from pitwall.operators.neighbors import NeighborModel, is_neighbor_model
 from pitwall.operators.preprocessing import Preprocessing, fit_preprocessing, fit_preprocessing_model, slot_importance
 
-TREE_BINS = 64
+# Candidate thresholds per number.
+TREE_BINS = 256
 # Node statistics gathered per pass over the data: a larger budget grows more nodes per pass.
 TREE_MEMORY_MB = 1024
-ROWS_PER_PARTITION = 50_000
-MIN_ROWS_PER_TASK = 2_000
+ROWS_PER_PARTITION = 5_000
 TREE_MODELS = ("decision_tree", "random_forest", "boosted_trees")
 
 
@@ -148,11 +148,10 @@ def fit_models(
     prep_model = fit_preprocessing_model(fit_rows, prep)
     assembled = prep_model.transform(fit_rows).select(key, "features", F.col(label).cast("double").alias("_label"))
     n_fit = assembled.count()
-    # Iterative fitters run several jobs per round: tiny fit sets stay in few partitions (task
-    # overhead), mid-sized ones use every core, large ones keep about ROWS_PER_PARTITION rows each.
-    cores = fit_rows.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(cores, math.ceil(n_fit / MIN_ROWS_PER_TASK)), n_fit // ROWS_PER_PARTITION)
-    assembled = assembled.repartition(parts).checkpoint()
+    # Dealt by key and sorted: bootstrap draws follow the rows of a partition, so one seed gives
+    # one forest on any cluster.
+    parts = max(1, math.ceil(n_fit / ROWS_PER_PARTITION))
+    assembled = assembled.repartition(parts, key).sortWithinPartitions(key).checkpoint()
     out = {}
     for name in names:
         if name == "knn":

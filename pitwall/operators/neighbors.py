@@ -1,4 +1,4 @@
-"""Exact k-nearest-neighbour scoring by a distributed grid search.
+"""Exact k-nearest-neighbour scoring by blocks of fit rows.
 
 A scored row's distance to a fit row is Euclidean over the assembled inputs:
 squared differences of the scaled numbers plus, per categorical feature, 0 when
@@ -7,46 +7,41 @@ equal, 2 when different and 1 when the scored value is unseen in the fit rows
 vote by inverse distance; if any is at distance 0, only those vote, equally.
 Distance ties go to the smaller fit key.
 
-No pair of rows is formed outside a bounded neighbourhood. Both sides are
-placed on a grid over three scaled numbers, with cell width ``w``. A scored
-row meets only the fit rows in its own and the 26 adjacent cells, and any fit
-row outside them is more than ``w`` away in one coordinate, hence in distance.
-So when the k-th candidate lies within ``w``, the candidates hold the exact k
-nearest. Rows not yet settled repeat the search with the width doubled, until
-the neighbourhood spans the whole fit table. The fit rows are the model's
-state; they are stored as parquet with the model.
+The fit rows are cut into blocks of a fixed size. Each Arrow batch of scored rows
+is compared with a block in NumPy, and only the k nearest of each block leave the
+task, so no pair of rows is ever shuffled. More fit rows mean more blocks, not
+larger ones.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.preprocessing import KEY_SUFFIX, SCALED_SUFFIX, Preprocessing, scaler_statement
 
-# Expected candidates per scored row at the first level; sets the starting cell width.
-TARGET_CANDIDATES = 256
+# Fit rows that travel to the tasks together: at most 11 numbers each, so about 4 MB.
+FIT_BLOCK = 50_000
+# Scored rows compared with a block at a time.
+SCORED_ROWS = 64
 
 
 @dataclass
 class NeighborModel:
-    """Fitted nearest-neighbour scorer: preprocessing, grid settings and the fit rows."""
+    """Fitted nearest-neighbour scorer: preprocessing and the fit rows."""
 
     prep: Preprocessing
     fit: DataFrame  # key, label, scaled numbers, category keys
     key: str
     label: str
     k: int
-    dims: list[str]
-    bounds: list[list[float]]  # [lo, hi] of each grid column over the fit rows
-    width: float
-    extent: float
     n_fit: int
 
     # -- fitting -------------------------------------------------------------
@@ -59,17 +54,7 @@ class NeighborModel:
         keys = [f"{c}{KEY_SUFFIX}" for c in prep.vocab]
         prepared = SQLTransformer(statement=scaler_statement(prep)).transform(rows)
         fit = prepared.select(F.col(key).alias("_fkey"), F.col(label).cast("double").alias("_flabel"), *z, *keys)
-        aggs = [F.count(F.lit(1)).alias("n")]
-        for c in z:
-            aggs += [F.approx_count_distinct(c).alias(f"d_{c}"), F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
-        s = fit.agg(*aggs).collect()[0]
-        n = int(s["n"])
-        dims = sorted(z, key=lambda c: (-s[f"d_{c}"], z.index(c)))[:3]
-        bounds = [[float(s[f"lo_{c}"] or 0.0), float(s[f"hi_{c}"] or 0.0)] for c in dims]
-        extent = max([hi - lo for lo, hi in bounds] + [1e-9])
-        # A standard normal cloud puts about 0.06 * n * w^3 rows in a central cell; aim for TARGET over 27 cells.
-        width = min(extent, (TARGET_CANDIDATES / (27 * 0.06 * max(n, 1))) ** (1 / 3))
-        return cls(prep, fit, key, label, k, dims, bounds, max(width, 1e-6), extent, n)
+        return cls(prep, fit, key, label, k, fit.count())
 
     # -- scoring -------------------------------------------------------------
 
@@ -78,137 +63,62 @@ class NeighborModel:
 
         prepared = SQLTransformer(statement=scaler_statement(self.prep)).transform(df)
         z = [f"{c}{SCALED_SUFFIX}" for c in self.prep.stats]
-        seen = [
-            F.col(f"{c}{KEY_SUFFIX}").isin(cats if cats else ["\0"]).alias(f"_seen_{c}") for c, cats in self.prep.vocab.items()
-        ]
         keys = [f"{c}{KEY_SUFFIX}" for c in self.prep.vocab]
-        return prepared.select(F.col(key or self.key).alias("_skey"), *[F.col(c).alias(f"_s{c}") for c in z + keys], *seen)
-
-    def _distance2(self) -> Column:
-        z = [f"{c}{SCALED_SUFFIX}" for c in self.prep.stats]
-        d = [F.pow(F.col(f"_s{c}") - F.col(c), 2) for c in z]
-        for c in self.prep.vocab:
-            k = f"{c}{KEY_SUFFIX}"
-            same = F.col(f"_s{k}").isNotNull() & (F.col(f"_s{k}") == F.col(k))
-            d.append(F.when(~F.col(f"_seen_{c}") | F.col(f"_s{k}").isNull(), F.lit(1.0)).when(same, F.lit(0.0)).otherwise(F.lit(2.0)))
-        total = d[0]
-        for x in d[1:]:
-            total = total + x
-        return total
-
-    def _cells(self, w: float, prefix: str) -> list[Column]:
-        """Grid cell of each row. Scored coordinates are first clamped into the fit rows' range:
-        that never brings a fit row closer than it is, and at the last level it puts every fit
-        row in the neighbourhood."""
-        out = []
-        for i, (c, (lo, hi)) in enumerate(zip(self.dims, self.bounds)):
-            v = F.least(F.greatest(F.col(f"{prefix}{c}"), F.lit(lo)), F.lit(hi))
-            out.append(F.floor(v / F.lit(w)).cast("long").alias(f"_c{i}"))
-        return out
-
-    def _block_features(self) -> list[str]:
-        """Categorical id features used as join keys (many categories, each mismatch costs 2)."""
-        from pitwall.config import ID_FEATURES
-
-        return [c for c in self.prep.vocab if c in ID_FEATURES][:2]
-
-    def _near(self, rows: DataFrame, w: float, keys: Sequence[str], differ: Sequence[str] = ()) -> DataFrame:
-        """Candidate pairs: fit rows sharing ``keys`` (and differing in ``differ``) in the 27 grid
-        cells around each scored row."""
-        cells = self._cells(w, "_s")
-        offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(self.dims))]
-        near = rows.select(
-            "*",
-            F.inline(F.array(*[F.struct(*[(c + F.lit(o)).alias(f"_c{i}") for i, (c, o) in enumerate(zip(cells, off))]) for off in offsets])),
-        )
-        fit_cells = self.fit.select("*", *self._cells(w, ""))
-        on = [near[f"_c{i}"] == fit_cells[f"_c{i}"] for i in range(len(self.dims))]
-        on += [near[f"_s{c}{KEY_SUFFIX}"] == fit_cells[f"{c}{KEY_SUFFIX}"] for c in keys]
-        on += [~near[f"_s{c}{KEY_SUFFIX}"].eqNullSafe(fit_cells[f"{c}{KEY_SUFFIX}"]) for c in differ]
-        return near.join(fit_cells, on, "inner").select(
-            *[near[c] for c in rows.columns], fit_cells["_fkey"], fit_cells["_flabel"], *[fit_cells[c] for c in self._fit_value_columns()]
-        )
-
-    def _fit_value_columns(self) -> list[str]:
-        return [f"{c}{SCALED_SUFFIX}" for c in self.prep.stats] + [f"{c}{KEY_SUFFIX}" for c in self.prep.vocab]
-
-    def _upper_bounds(self, scored: DataFrame) -> DataFrame:
-        """Per scored row, the k-th smallest distance over some k fit rows: an upper bound U2 on the true one.
-
-        The candidates are the fit rows in the nearby grid cells, the width doubled for rows
-        with fewer than k of them until the neighbourhood spans the fit table.
-        """
-        need = min(self.k, self.n_fit)
-        bounds: list[DataFrame] = []
-        pending = scored
-        w = self.width
-        while True:
-            last = w >= self.extent
-            cand = self._near(pending, w, []).withColumn("_d2", self._distance2())
-            rank = F.row_number().over(Window.partitionBy("_skey").orderBy("_d2", "_fkey"))
-            top = cand.withColumn("_r", rank).where(F.col("_r") <= need)
-            found = top.groupBy("_skey").agg(F.count(F.lit(1)).alias("_n"), F.max("_d2").alias("_u2"))
-            found = found.where((F.col("_n") >= need) | F.lit(last)).select("_skey", "_u2").checkpoint()
-            bounds.append(found)
-            if last:
-                break
-            pending = pending.join(found, "_skey", "left_anti").checkpoint()
-            if pending.isEmpty():
-                break
-            w = min(w * 2.0, self.extent * 1.000001 + 1e-9)
-        out = bounds[0]
-        for b in bounds[1:]:
-            out = out.unionByName(b)
-        return out
+        return prepared.select(F.col(key or self.key).alias("_skey"), *z, *keys)
+
+    @staticmethod
+    def _arrays(prep: Preprocessing, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Scaled numbers, and the place of each category in its vocabulary (-1: not there)."""
+        numbers = [np.asarray(rows.column(f"{c}{SCALED_SUFFIX}"), float) for c in prep.stats]
+        codes = []
+        for c, categories in prep.vocab.items():
+            place = {category: i for i, category in enumerate(categories)}
+            codes.append([place.get(x, -1) for x in rows.column(f"{c}{KEY_SUFFIX}").to_pylist()])
+        return np.stack(numbers, 1), np.array(codes, np.int64).reshape(len(codes), rows.num_rows).T
+
+    def _nearest(self, block: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """The k nearest rows of one block for every scored row."""
+        arrays, prep, k = self._arrays, self.prep, self.k
+        numbers, codes = arrays(prep, block)
+        ids, labels = block.column("_fkey").combine_chunks(), block.column("_flabel").combine_chunks()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (batch.slice(i, SCORED_ROWS) for batch in batches for i in range(0, batch.num_rows, SCORED_ROWS)):
+                own, own_codes = arrays(prep, part)
+                d2 = np.zeros((len(own), len(numbers)))
+                for a, b in zip(own.T, numbers.T, strict=True):
+                    d2 += (a[:, None] - b) ** 2
+                for a, b in zip(own_codes.T, codes.T, strict=True):
+                    d2 += np.where(a[:, None] < 0, 1.0, np.where(a[:, None] == b, 0.0, 2.0))
+                farthest = np.partition(d2, min(k, len(numbers)) - 1, axis=1)[:, min(k, len(numbers)) - 1]
+                row, near = np.nonzero(d2 <= farthest[:, None])
+                order = np.lexsort((near, d2[row, near], row))
+                row, near = row[order], near[order]
+                first = np.arange(len(row)) - np.searchsorted(row, row) < k
+                row, near = row[first], near[first]
+                columns = [part.column("_skey").take(pa.array(row)), ids.take(pa.array(near)), labels.take(pa.array(near)), pa.array(d2[row, near])]
+                yield pa.RecordBatch.from_arrays(columns, ["_skey", "_fkey", "_flabel", "_d2"])
+
+        return run
 
     def neighbours(self, df: DataFrame, key: str | None = None) -> DataFrame:
-        """The k nearest fit rows of every scored row: (_skey, _fkey, _flabel, _d2).
-
-        Exact. With U2 an upper bound on the k-th distance, a fit row is searched for in every
-        block pattern of the id features: matching the ids in P (each mismatch elsewhere costs
-        at least 2, an unseen id costs 1) leaves it a numeric radius sqrt(U2 - least cost), and
-        the grid level is chosen per row so that its 27 cells cover that radius. A pattern
-        also requires the ids outside it to differ, so the patterns split the fit rows.
-        """
-        from pitwall.session import shared_dir
-
-        shared_dir(df.sparkSession)
-        scored = self._prepare_scored(df, key).checkpoint()
-        if self.n_fit == 0:
-            return scored.select("_skey").where(F.lit(False)).select("_skey", F.lit(None).cast("long").alias("_fkey"),
-                                                                     F.lit(None).cast("double").alias("_flabel"), F.lit(None).cast("double").alias("_d2"))
-        bounded = scored.join(self._upper_bounds(scored), "_skey", "inner")
-        blocks = self._block_features()
-        levels = max(0, math.ceil(math.log2(max(self.extent / self.width, 1.0)))) + 1
-        parts = []
-        for n in range(len(blocks) + 1):
-            for keys in itertools.combinations(blocks, n):
-                least = F.lit(0.0)
-                usable = F.lit(True)
-                for c in blocks:
-                    if c in keys:
-                        usable = usable & F.col(f"_seen_{c}")
-                    else:
-                        least = least + F.when(F.col(f"_seen_{c}"), F.lit(2.0)).otherwise(F.lit(1.0))
-                radius2 = F.col("_u2") - least
-                for j in range(levels):
-                    w = self.width * (2.0**j)
-                    lo = 0.0 if j == 0 else self.width * (2.0 ** (j - 1))
-                    last = j == levels - 1
-                    pick = usable & (radius2 >= 0) & (F.sqrt(F.greatest(radius2, F.lit(0.0))) > F.lit(lo) if j else F.lit(True))
-                    if not last:
-                        pick = pick & (F.sqrt(F.greatest(radius2, F.lit(0.0))) <= F.lit(w))
-                    rows = bounded.where(pick).drop("_u2")
-                    differ = [c for c in blocks if c not in keys]
-                    parts.append(self._near(rows, max(w, self.extent * 1.000001) if last else w, keys, differ))
-        # Patterns are disjoint (each fixes which ids match) and each row has one level per
-        # pattern, so every pair is found at most once.
-        cand = parts[0]
-        for p in parts[1:]:
-            cand = cand.unionByName(p)
-        cand = cand.select("_skey", "_fkey", "_flabel", self._distance2().alias("_d2"))
+        """The k nearest fit rows of every scored row: (_skey, _fkey, _flabel, _d2)."""
+        scored = self._prepare_scored(df, key)
+        kinds = {"_skey": scored.schema["_skey"].dataType, "_fkey": self.fit.schema["_fkey"].dataType}
+        schema = ", ".join([*(f"{c} {t.simpleString()}" for c, t in kinds.items()), "_flabel double", "_d2 double"])
+        blocks = math.ceil(self.n_fit / FIT_BLOCK)
+        found = None
+        for i in range(blocks):
+            block = self.fit.where(F.pmod(F.xxhash64("_fkey"), F.lit(blocks)) == i).toArrow().sort_by("_fkey")
+            if block.num_rows:
+                near = scored.mapInArrow(self._nearest(block), schema)
+                found = near if found is None else found.unionByName(near)
+        if found is None:
+            return scored.sparkSession.createDataFrame([], schema)
+        if blocks == 1:
+            return found
         rank = F.row_number().over(Window.partitionBy("_skey").orderBy("_d2", "_fkey"))
-        return cand.withColumn("_rank", rank).where(F.col("_rank") <= self.k).drop("_rank")
+        return found.withColumn("_rank", rank).where(F.col("_rank") <= self.k).drop("_rank")
 
     def score(self, df: DataFrame, key: str | None = None) -> DataFrame:
         """``key`` (default: the fit key's name), class-1 ``probability`` and ``prediction`` (1 when probability > 0.5)."""
@@ -237,10 +147,6 @@ class NeighborModel:
             "key": self.key,
             "label": self.label,
             "k": self.k,
-            "dims": self.dims,
-            "bounds": self.bounds,
-            "width": self.width,
-            "extent": self.extent,
             "n_fit": self.n_fit,
         }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").json(f"{path}/metadata")
@@ -251,7 +157,7 @@ class NeighborModel:
         meta = json.loads(spark.read.json(f"{path}/metadata").collect()[0]["meta"])
         prep = Preprocessing(stats={k: tuple(v) for k, v in meta["stats"].items()}, vocab=meta["vocab"])
         fit = spark.read.parquet(f"{path}/fit_rows")
-        return cls(prep, fit, meta["key"], meta["label"], meta["k"], meta["dims"], meta["bounds"], meta["width"], meta["extent"], meta["n_fit"])
+        return cls(prep, fit, meta["key"], meta["label"], meta["k"], meta["n_fit"])
 
 
 def is_neighbor_model(spark: SparkSession, path: str) -> bool:

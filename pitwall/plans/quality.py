@@ -126,13 +126,12 @@ def late_results(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame
     """
     cur = _current(spark, data_dir, ("raceId",))
     races = typed_races(read_table(spark, data_dir, "races")).select("raceId", F.col("date").alias("race_date"))
-    late_seconds = F.timestamp_diff(
-        "SECOND", F.col("race_date").cast("timestamp_ntz"), F.col("loaded_at").cast("timestamp_ntz")
-    )
+    late = F.timestamp_diff("MICROSECOND", F.col("race_date").cast("timestamp_ntz"), F.col("loaded_at").cast("timestamp_ntz"))
+    days_late = late / (SECONDS_PER_DAY * 1_000_000)
     return (
         cur.join(races, "raceId", "inner")
-        .where(F.col("race_date").isNotNull() & (late_seconds > days * SECONDS_PER_DAY))
-        .select("resultId", "raceId", "race_date", "loaded_at", F.floor(late_seconds / SECONDS_PER_DAY).cast("long").alias("days_late"))
+        .where(F.col("race_date").isNotNull() & (days_late > days))
+        .select("resultId", "raceId", "race_date", "loaded_at", F.floor(days_late).cast("long").alias("days_late"))
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.config import LABEL, MODEL_NAMES
-from pitwall.functions.parsing import DECIMAL_PATTERN, UNSIGNED_DECIMAL_PATTERN, parse_double
+from pitwall.functions.parsing import DECIMAL_PATTERN, UNSIGNED_DECIMAL_PATTERN, parse_double, trimmed
 from pitwall.operators import evaluation as ev
 from pitwall.operators.classifiers import TrainedModel
 from pitwall.plans.models import train_models
@@ -30,7 +30,7 @@ LINE_KEY = "_line"
 
 def label_state(cell) -> tuple:
     """(missing, valid 0/1 label or null) of a raw label cell, white space trimmed."""
-    t = F.trim(F.col(cell))
+    t = trimmed(cell)
     missing = t.isNull() | (t == "")
     value = F.when(t.rlike(UNSIGNED_DECIMAL_PATTERN), t.try_cast("double"))
     label = F.when(~missing & value.isin(0.0, 1.0), value.cast("int"))

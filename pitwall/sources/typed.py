@@ -15,6 +15,7 @@ from pitwall.functions.parsing import (
     DECIMAL_PATTERN,
     null_token,
     parse_double,
+    trimmed,
     parse_iso_date,
     parse_long,
     parse_ymd_date,
@@ -46,7 +47,7 @@ def typed_drivers(drivers: DataFrame) -> DataFrame:
     """Drivers with the car number as long (digits only) and the birth date parsed."""
 
     def digits(c):
-        t = F.trim(c)
+        t = trimmed(c)
         return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("long"))
 
     return _typed(drivers, DRIVER_COLUMNS, {"number": digits, "dob": parse_ymd_date})

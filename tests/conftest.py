@@ -1,36 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-RACE_TABLES = (
-    "circuits",
-    "constructors",
-    "result_status",
-    "races",
-    "drivers",
-    "results",
-    "feature_uploads",
-    "predictions",
-)
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+from table_checks import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -66,44 +43,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every parquet table of ``folder`` as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in sorted(os.listdir(folder)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
-    return con
-
-
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if math.isinf(v):
-            return v
-        return round(v, digits) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat()
-    return v
-
-
-def rows_of_spark(df, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql, digits=6):
-    """The Spark frame and the SQL give the same multiset of rows (doubles rounded)."""
-    got = rows_of_spark(df, digits)
-    want = rows_of_duck(con, sql, digits)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"

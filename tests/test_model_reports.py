@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from pitwall.operators import evaluation as ev
 from pitwall.plans import model_reports as mr
 from pitwall.plans import model_reports_sql as sql

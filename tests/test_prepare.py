@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from pitwall.plans import prepare, prepare_sql
 
 CASES = [
@@ -26,7 +26,7 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, folder, job, sql):
-    from conftest import data_dir
+    from table_checks import data_dir
 
     path = data_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql)

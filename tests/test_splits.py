@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from pitwall.operators import sampling
 from pitwall.plans import splits, splits_sql
 
