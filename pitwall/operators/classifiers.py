@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -43,6 +44,9 @@ TREE_BINS = 256
 # Node statistics gathered per pass over the data: a larger budget grows more nodes per pass.
 TREE_MEMORY_MB = 1024
 ROWS_PER_PARTITION = 5_000
+# The forest and the boosted trees are fitted on at most this many rows, chosen by a hash of the key.
+ENSEMBLE_FIT_ROWS = 5_000
+ENSEMBLES = ("random_forest", "boosted_trees")
 TREE_MODELS = ("decision_tree", "random_forest", "boosted_trees")
 
 
@@ -152,11 +156,16 @@ def fit_models(
     # one forest on any cluster.
     parts = max(1, math.ceil(n_fit / ROWS_PER_PARTITION))
     assembled = assembled.repartition(parts, key).sortWithinPartitions(key).checkpoint()
-    out = {}
-    for name in names:
+    sample = assembled
+    if n_fit > ENSEMBLE_FIT_ROWS and set(names) & set(ENSEMBLES):
+        sample = assembled.orderBy(F.xxhash64(key), key).limit(ENSEMBLE_FIT_ROWS).coalesce(1).sortWithinPartitions(key).checkpoint()
+
+    def fitted(name: str) -> TrainedModel:
         if name == "knn":
-            out[name] = TrainedModel(name, prep, neighbours=NeighborModel.fit_rows(fit_rows, prep, key, label))
-            continue
-        fitted = estimator(name, n_fit, **settings).fit(assembled)
-        out[name] = TrainedModel(name, prep, pipeline=PipelineModel(stages=[*prep_model.stages, fitted]))
-    return out
+            return TrainedModel(name, prep, neighbours=NeighborModel.fit_rows(fit_rows, prep, key, label))
+        model = estimator(name, n_fit, **settings).fit(sample if name in ENSEMBLES else assembled)
+        return TrainedModel(name, prep, pipeline=PipelineModel(stages=[*prep_model.stages, model]))
+
+    # Most fits are many short jobs, so they run side by side.
+    with ThreadPoolExecutor(len(names)) as pool:
+        return dict(zip(names, pool.map(fitted, names), strict=True))

@@ -15,10 +15,10 @@ from pitwall.functions.parsing import (
     DECIMAL_PATTERN,
     null_token,
     parse_double,
-    trimmed,
     parse_iso_date,
     parse_long,
     parse_ymd_date,
+    trimmed,
 )
 from pitwall.sources.tables import DRIVER_COLUMNS, RACE_COLUMNS, RESULT_COLUMNS
 
