@@ -1,20 +1,13 @@
-"""Per-entity history features that stay balanced under skew.
-
-A driver's or constructor's history is its rows in time order. The direct
-window (``partitionBy(entity)``) sends all of an entity's rows to one task; a
-constructor that enters every race holds a large share of all rows, so that
-task would hold it all. Both operators here split an entity's history into
-bounded pieces instead:
-
-* :func:`history_positions` counts earlier rows in two steps. Rows are grouped
-  into cells of (entity, coarse time), e.g. (constructor, year, round). A
-  partial aggregate counts each cell, a running sum over the cells of an entity
-  gives each cell's offset (an entity has at most one cell per calendar slot),
-  and a row number within the cell adds the rest. Only one cell, never a whole
-  entity, meets in one task.
-* :func:`rolling_means` windows over numbered rows in fixed-size chunks of an
-  entity's history. Each chunk also receives the last few rows of the chunk
-  before it, so every frame is complete, and those copies are dropped again.
+"""History features of entities: how many rows came before, and means over the last few.
+
+* :func:`recent_history` serves entities whose history stays short however much
+  data there is, such as a driver's career. All counts and means come from
+  windows over the entity, which share one shuffle.
+* :func:`earlier_rows` serves entities that may hold a large share of all rows,
+  such as a constructor that enters every race. No task sees a whole entity:
+  rows are counted per time slot and range of a second key, running sums over
+  these counts say how many rows lie before each range, and only the rows of one
+  range are numbered together.
 
 Rows with a null entity get null outputs, as a null entity has no history.
 """
@@ -26,82 +19,69 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _asc(c: str) -> Column:
-    return F.col(c).asc_nulls_last()
+#: Values of the second order key that are numbered together.
+RANGE_WIDTH = 4096
 
 
-def _cell_keys(coarse: Sequence[str]) -> tuple[list[Column], list[str]]:
-    """Null-flag and value columns per coarse column: equal-joinable, nulls sort last."""
-    cols, names = [], []
-    for c in coarse:
-        n, v = f"_isnull_{c}", f"_value_{c}"
-        cols += [F.col(c).isNull().alias(n), F.coalesce(F.col(c), F.lit(0)).alias(v)]
-        names += [n, v]
-    return cols, names
+def _ascending(columns: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in columns]
 
 
-def history_positions(
+def recent_history(
     df: DataFrame,
     entity: str,
-    coarse: Sequence[str],
-    orders: Mapping[str, Sequence[str]],
+    key: str,
+    counts: Mapping[str, Sequence[str]],
+    means: Mapping[str, tuple[str, Sequence[str], int, int]],
 ) -> DataFrame:
-    """Add, per output name, the 0-based count of the entity's rows before each row.
+    """Add counts of an entity's earlier rows and means over frames of its rows.
 
-    The order is ``coarse`` then that output's ``orders[name]`` columns, all
-    ascending with nulls last; the last column of each order must make it total
-    (a unique key). Null entity gives null.
+    ``counts[name]`` is the order, by which the entity's rows are numbered from 0.
+    ``means[name] = (value, order, start, end)`` averages the rows ``start..end``
+    relative to the current one (``-4, 0`` is the row and its four predecessors);
+    nulls take a place in the frame but are left out of the mean. Orders are
+    ascending with nulls last and end with ``key``, which is unique.
     """
-    key_cols, key_names = _cell_keys(coarse)
-    keyed = df.select("*", *key_cols)
-    cells = keyed.where(F.col(entity).isNotNull()).groupBy(entity, *key_names).agg(F.count(F.lit(1)).alias("_cell_rows"))
-    before = Window.partitionBy(entity).orderBy(*key_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = cells.select(entity, *key_names, F.coalesce(F.sum("_cell_rows").over(before), F.lit(0)).alias("_cell_offset"))
-    joined = keyed.join(offsets, on=[entity, *key_names], how="left")
-    in_cell = Window.partitionBy(entity, *key_names)
-    out = joined
-    for name, fine in orders.items():
-        rank = F.row_number().over(in_cell.orderBy(*[_asc(c) for c in fine])) - 1
-        out = out.withColumn(name, F.when(F.col(entity).isNotNull(), F.col("_cell_offset") + rank).cast("long"))
-    return out.drop("_cell_offset", *key_names)
-
-
-def rolling_means(
-    df: DataFrame,
-    entity: str,
-    position: str,
-    frames: Mapping[str, tuple[str, int, int]],
-    chunk_rows: int = 1024,
+    # rows without an entity are split by key, so that they never meet in one task
+    rows = df.withColumn("_alone", F.when(F.col(entity).isNull(), F.col(key)))
+    own = Window.partitionBy(entity, "_alone")
+    known = F.col(entity).isNotNull()
+    found = {name: (F.row_number().over(own.orderBy(*_ascending(order))) - 1).cast("long") for name, order in counts.items()}
+    for name, (value, order, start, end) in means.items():
+        found[name] = F.avg(value).over(own.orderBy(*_ascending(order)).rowsBetween(start, end)).cast("double")
+    return rows.withColumns({name: F.when(known, c) for name, c in found.items()}).drop("_alone")
+
+
+def earlier_rows(
+    df: DataFrame, entity: str, slot: Sequence[str], second: str, key: str, name: str, width: int = RANGE_WIDTH
 ) -> DataFrame:
-    """Add, per output name, the mean of a value over a row frame of the entity's history.
+    """Add ``name``: the number of the entity's rows before each row.
 
-    ``position`` numbers an entity's rows from 0 in history order (see
-    :func:`history_positions`). ``frames[name] = (value, start, end)`` takes
-    rows ``start..end`` relative to the current one (``-4, 0`` is the row and
-    its four predecessors). Nulls take a frame slot but are left out of the
-    mean, which is null when every value is null. Null entity gives null.
+    Rows are in the order of the ``slot`` columns, then ``second`` (a whole
+    number), then the unique ``key``, all ascending with nulls last. An entity
+    must have a bounded number of slots, such as the race weekends of all seasons.
     """
-    lookback = max(max(-s, 0) for _, s, _ in frames.values())
-    if lookback >= chunk_rows:
-        raise ValueError("chunk_rows must exceed the frame's look-back")
-    if any(e > 0 for _, _, e in frames.values()):
-        raise ValueError("frames may only look back")
-    pos = F.col(position)
-    home = F.floor(pos / chunk_rows)
-    # Rows near the end of a chunk are also sent to the next chunk as look-back rows.
-    targets = F.when(pos % chunk_rows >= chunk_rows - lookback, F.array(home, home + 1)).otherwise(F.array(home))
-    # Rows without an entity have no history; spread them so they never meet in one task.
-    spread = -1 - F.pmod(F.xxhash64(*df.columns), F.lit(4096))
-    exploded = df.select(
-        "*",
-        F.explode(F.when(F.col(entity).isNotNull(), targets).otherwise(F.array(spread))).alias("_chunk"),
-    ).withColumn("_lookback_copy", F.col("_chunk") != F.coalesce(home, F.col("_chunk")))
-    w = Window.partitionBy(entity, "_chunk").orderBy(pos)
-    out = exploded
-    for name, (value, start, end) in frames.items():
-        out = out.withColumn(
-            name,
-            F.when(F.col(entity).isNotNull(), F.avg(value).over(w.rowsBetween(start, end))).cast("double"),
-        )
-    return out.where(~F.col("_lookback_copy")).drop("_chunk", "_lookback_copy")
+    flags = {f"_null_{c}": F.col(c).isNull() for c in slot}
+    values = {f"_value_{c}": F.coalesce(F.col(c), F.lit(0)) for c in slot}
+    slots = [x for c in slot for x in (f"_null_{c}", f"_value_{c}")]
+    last = F.lit((1 << 63) - 1)
+    part = F.when(F.col(entity).isNull(), F.xxhash64(key)).otherwise(F.coalesce(F.floor(F.col(second) / width), last))
+    rows = df.withColumns({**flags, **values, "_range": part})
+
+    ranges = rows.where(F.col(entity).isNotNull()).groupBy(entity, *slots, "_range").agg(F.count("*").alias("_rows"))
+    whole = ranges.groupBy(entity, *slots).agg(F.sum("_rows").alias("_rows"))
+
+    def before(window) -> Column:
+        return F.coalesce(F.sum("_rows").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    earlier_slots = whole.select(entity, *slots, before(Window.partitionBy(entity).orderBy(*slots)).alias("_earlier_slots"))
+    earlier = ranges.withColumn("_earlier_ranges", before(Window.partitionBy(entity, *slots).orderBy("_range")))
+    earlier = earlier.join(earlier_slots, [entity, *slots]).select(
+        entity, *slots, "_range", (F.col("_earlier_slots") + F.col("_earlier_ranges")).alias("_earlier")
+    )
+    inside = F.row_number().over(Window.partitionBy(entity, *slots, "_range").orderBy(*_ascending([second, key]))) - 1
+    return (
+        rows.join(earlier, [entity, *slots, "_range"], "left")
+        .withColumn(name, (F.col("_earlier") + inside).cast("long"))
+        .drop(*slots, "_range", "_earlier")
+    )

@@ -12,9 +12,8 @@ the car finish in the top three? The steps are
    change the history);
 4. band the means and drop rows missing any of the 12 columns.
 
-Dimension joins are left to the planner: races and drivers grow with the data,
-so Spark broadcasts them only while its size check allows and otherwise
-shuffles; the fixed-size constructors table is always broadcast.
+Dimension joins are left to the planner, which broadcasts a table only while its
+size check allows and otherwise shuffles.
 """
 
 from __future__ import annotations
@@ -35,8 +34,10 @@ from pitwall.config import (
 )
 from pitwall.functions.bands import band_right_closed
 from pitwall.functions.parsing import age_in_years, null_token, parse_ymd_date
-from pitwall.operators.history import history_positions, rolling_means
+from pitwall.operators.history import earlier_rows, recent_history
 from pitwall.operators.versions import latest_version
+from pitwall.session import new_output_dir
+from pitwall.sources.sinks import materialized
 from pitwall.sources.tables import read_table
 
 # Columns of the current results that the feature job uses.
@@ -89,51 +90,49 @@ def race_keys(races: DataFrame) -> DataFrame:
     return races.select("raceId", "year", "round", "circuitId")
 
 
+def dated_results(t: RaceTables, fields=_RESULT_FIELDS) -> DataFrame:
+    """Current results with year, round and circuit of their race."""
+    cur = null_tokens(current_results(t.results).select(*dict.fromkeys(("resultId", *fields))))
+    return cur.join(race_keys(t.races), "raceId", "left")
+
+
 def race_context(t: RaceTables, extra=_RESULT_FIELDS) -> DataFrame:
     """Current results with year, round, circuit and birth date attached by left joins."""
-    cur = null_tokens(current_results(t.results).select(*dict.fromkeys(("resultId", *extra))))
-    team_keys = F.broadcast(t.constructors.select("constructorId"))
-    return (
-        cur.join(race_keys(t.races), "raceId", "left")
-        .join(birth_dates(t.drivers), "driverId", "left")
-        .join(team_keys, "constructorId", "left")
-    )
+    team_keys = t.constructors.select("constructorId")
+    return dated_results(t, extra).join(birth_dates(t.drivers), "driverId", "left").join(team_keys, "constructorId", "left")
 
 
-def with_history(ctx: DataFrame, finish_frame: tuple[int, int] = (-(FORM_WINDOW - 1), 0)) -> DataFrame:
-    """Add experience counts and rolling means over every row of ``ctx``.
+def driver_history(rows: DataFrame, finish_frame: tuple[int, int] = (-(FORM_WINDOW - 1), 0)) -> DataFrame:
+    """Add what a driver's own earlier results say.
 
     driver_experience: driver's rows earlier in (year, round, resultId).
-    constructor_experience: constructor's rows earlier in (year, round, driverId, resultId).
-    avg_grid_last_5 / avg_finish_last_5: per driver in (year, round, constructorId,
-    resultId), means of grid over the row and its 4 predecessors and of
-    positionOrder over ``finish_frame``.
+    avg_grid_last_5 / avg_finish_last_5: in (year, round, constructorId, resultId),
+    means of grid over the row and its 4 predecessors and of positionOrder over
+    ``finish_frame``.
     """
-    from pitwall.sources.sinks import materialized
-
-    # Each history step reads its input twice (cell counts, then rows); storing the input
-    # once keeps the version merge and the joins from running again in every branch.
-    ctx = materialized(ctx, "race_context")
-    driver = materialized(
-        history_positions(
-            ctx,
-            "driverId",
-            ("year", "round"),
-            {"driver_experience": ("resultId",), "_driver_seq": ("constructorId", "resultId")},
-        ),
-        "driver_history",
-    )
-    both = history_positions(driver, "constructorId", ("year", "round"), {"constructor_experience": ("driverId", "resultId")})
-    rolled = rolling_means(
-        both,
+    form = ("year", "round", "constructorId", "resultId")
+    return recent_history(
+        rows,
         "driverId",
-        "_driver_seq",
+        "resultId",
+        {"driver_experience": ("year", "round", "resultId")},
         {
-            "avg_grid_last_5": ("grid", -(FORM_WINDOW - 1), 0),
-            "avg_finish_last_5": ("positionOrder", *finish_frame),
+            "avg_grid_last_5": ("grid", form, -(FORM_WINDOW - 1), 0),
+            "avg_finish_last_5": ("positionOrder", form, *finish_frame),
         },
     )
-    return rolled.drop("_driver_seq")
+
+
+def constructor_history(rows: DataFrame) -> DataFrame:
+    """Add constructor_experience: constructor's rows earlier in (year, round, driverId, resultId)."""
+    return earlier_rows(rows, "constructorId", ("year", "round"), "driverId", "resultId", "constructor_experience")
+
+
+def with_history(ctx: DataFrame, finish_frame: tuple[int, int] = (-(FORM_WINDOW - 1), 0)) -> DataFrame:
+    """Add experience counts and rolling means over every row of ``ctx``."""
+    # The constructor step reads its input twice (counts, then rows); storing the input once
+    # keeps the version merge, the joins and the driver windows from running again.
+    return constructor_history(materialized(driver_history(ctx, finish_frame), "driver_history"))
 
 
 def feature_rows(t: RaceTables, include_current_finish: bool = True) -> DataFrame:
@@ -203,28 +202,30 @@ def driver_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ctx.select("resultId", age_in_years("year", "dob").alias("driver_age"))
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_history(race_context(_race_tables(spark, data_dir)))
+def _driver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driver_history(dated_results(_race_tables(spark, data_dir)))
 
 
 def driver_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier starts of the same driver before each current result, from 0."""
-    return _history(spark, data_dir).select("resultId", "driverId", "driver_experience")
+    return _driver_history(spark, data_dir).select("resultId", "driverId", "driver_experience")
 
 
 def constructor_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier car entries of the same constructor before each current result, from 0."""
-    return _history(spark, data_dir).select("resultId", "constructorId", "constructor_experience")
+    rows = dated_results(_race_tables(spark, data_dir), ("raceId", "driverId", "constructorId"))
+    rows = constructor_history(materialized(rows, "constructor_history"))
+    return rows.select("resultId", "constructorId", "constructor_experience")
 
 
 def rolling_grid_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean grid of the driver over the current and four previous results."""
-    return _history(spark, data_dir).select("resultId", "avg_grid_last_5")
+    return _driver_history(spark, data_dir).select("resultId", "avg_grid_last_5")
 
 
 def rolling_finish_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean finishing order of the driver over the current and four previous results."""
-    return _history(spark, data_dir).select("resultId", "avg_finish_last_5")
+    return _driver_history(spark, data_dir).select("resultId", "avg_finish_last_5")
 
 
 def form_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,8 +239,6 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Writing cuts the lineage, so every later stage (splits, scaling, models)
     reads a stored table instead of recomputing the history windows.
     """
-    from pitwall.session import new_output_dir
-
     out = output_dir or new_output_dir(spark, "feature_table")
     feature_table_frame(_race_tables(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)

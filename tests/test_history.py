@@ -1,14 +1,13 @@
-"""History operators against direct whole-entity windows, on hand-made and random rows."""
+"""History operators against plain Python, on hand-made and random rows."""
 
 from __future__ import annotations
 
 import random
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.history import history_positions, rolling_means
+from pitwall.operators.history import earlier_rows, recent_history
 from pitwall.plans.prepare import with_history
 
 
@@ -28,31 +27,43 @@ def test_tie_order_of_the_three_windows(spark):
 def test_rolling_mean_skips_nulls_but_keeps_their_slot(spark):
     values = [None, 2, None, 4, 6, 8, 10]
     df = spark.createDataFrame([(1, i, v) for i, v in enumerate(values)], "e long, pos long, v long")
-    out = rolling_means(df, "e", "pos", {"m": ("v", -4, 0)}, chunk_rows=5)
+    out = recent_history(df, "e", "pos", {}, {"m": ("v", ("pos",), -4, 0)})
     got = [r.m for r in out.orderBy("pos").collect()]
     assert got == [None, 2.0, 2.0, 3.0, 4.0, 5.0, 7.0]
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_random_rows_match_direct_windows(spark, seed):
+def test_random_rows_match_plain_python(spark, seed):
+    """Null entities, times and second keys included; one entity holds a third of the rows."""
     rnd = random.Random(seed)
     rows = []
     for k in range(1, 600):
-        entity = 0 if rnd.random() < 0.35 else rnd.choice([1, 2, 3, None])  # a hot entity and a null one
-        year = rnd.choice([1990, 1991, None])
-        rnd_round = rnd.choice([1, 2, 3, None])
-        rows.append((k, entity, year, rnd_round, rnd.choice([1, 2, 3, 4, None]), rnd.choice([None, 1.0, 5.0, 9.0])))
+        entity = 0 if rnd.random() < 0.35 else rnd.choice([1, 2, 3, None])
+        rows.append(
+            (k, entity, rnd.choice([1990, 1991, None]), rnd.choice([1, 2, 3, None]), rnd.choice([1, 2, 3, 4, None]), rnd.choice([None, 1.0, 5.0, 9.0]))
+        )
     df = spark.createDataFrame(rows, "key long, e long, year long, round long, sub long, v double")
-    pos = history_positions(df, "e", ("year", "round"), {"p": ("sub", "key")})
-    order = [F.col(c).asc_nulls_last() for c in ("year", "round", "sub", "key")]
-    w = Window.partitionBy("e").orderBy(*order)
-    direct = df.select(
-        "key",
-        F.when(F.col("e").isNotNull(), F.row_number().over(w) - 1).alias("p"),
-        F.when(F.col("e").isNotNull(), F.avg("v").over(w.rowsBetween(-4, 0))).alias("m"),
-        F.when(F.col("e").isNotNull(), F.avg("v").over(w.rowsBetween(-5, -1))).alias("prev"),
-    )
-    rolled = rolling_means(pos, "e", "p", {"m": ("v", -4, 0), "prev": ("v", -5, -1)}, chunk_rows=7)
-    got = {r.key: (r.p, r.m, r.prev) for r in rolled.collect()}
-    want = {r.key: (r.p, r.m, r.prev) for r in direct.collect()}
-    assert got == want
+    order = ("year", "round", "sub", "key")
+    want = {}
+    for entity in (0, 1, 2, 3, None):
+        own = sorted((r for r in rows if r[1] == entity), key=lambda r: [(x is None, x or 0) for x in (r[2], r[3], r[4], r[0])])
+        for i, r in enumerate(own):
+            frames = [[x[5] for x in own[max(0, a) : max(0, b)] if x[5] is not None] for a, b in ((i - 4, i + 1), (i - 5, i))]
+            means = [sum(f) / len(f) if f else None for f in frames]
+            want[r[0]] = (None, None, None) if entity is None else (i, *means)
+    means = {"m": ("v", order, -4, 0), "prev": ("v", order, -5, -1)}
+    got = recent_history(df, "e", "key", {"p": order}, means).collect()
+    assert {r.key: r.p for r in got} == {k: w[0] for k, w in want.items()}
+    for r in got:
+        assert (r.m, r.prev) == pytest.approx(want[r.key][1:])
+    for width in (1, 2, 4096):
+        split = earlier_rows(df, "e", ("year", "round"), "sub", "key", "p", width).collect()
+        assert {r.key: r.p for r in split} == {k: w[0] for k, w in want.items()}
+
+
+def test_one_team_with_most_rows_of_a_round_is_numbered_in_ranges(spark):
+    rows = spark.range(1, 5001).selectExpr("id AS resultId", "pmod(id * 7, 5003) AS driverId", "if(id % 10 = 0, 2, 6) AS team", "2000 AS year", "1 AS round")
+    got = earlier_rows(rows, "team", ("year", "round"), "driverId", "resultId", "n", width=100)
+    for team in (2, 6):
+        own = got.where(F.col("team") == team).orderBy("driverId").collect()
+        assert [r.n for r in own] == list(range(len(own)))
