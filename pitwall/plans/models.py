@@ -22,9 +22,11 @@ from pitwall.config import LABEL, MODEL_NAMES, TEMPORAL_CUTOFF
 from pitwall.operators import evaluation as ev
 from pitwall.operators import preprocessing as pp
 from pitwall.operators.classifiers import TREE_MODELS, TrainedModel, fit_models
-from pitwall.plans.prepare import feature_table
+from pitwall.plans.prepare import drop_incomplete, feature_table
 from pitwall.plans.splits import KEY, fit_rows, holdout_parts, prepare_parts
-from pitwall.session import new_output_dir
+from pitwall.session import new_output_dir, shared_dir
+from pitwall.sources.sinks import read_csv
+from pitwall.sources.typed import typed_features
 
 
 def _season_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -96,9 +98,8 @@ def knn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-neighbour scores allowed to be approximate.
 
-    Candidate pruning that skips far cells or mismatching id blocks missed the
-    accuracy bound on these tables (most true neighbours differ in both ids),
-    so this runs the exact grid search, which meets any such bound.
+    Most true neighbours differ in both ids, so skipping candidates by id or by
+    distance loses too many of them. The exact search meets any bound.
     """
     return _scores(spark, data_dir, "knn")
 
@@ -160,13 +161,24 @@ def saved_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def train_models(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Fit preprocessing and six classifiers on 800 of the prepare job's train rows; save each by name.
+    """The train job on the prepare job's 1,000 train rows, see :func:`train_on`."""
+    parts = prepare_parts(feature_table(spark, data_dir))
+    return train_on(parts.where(F.col("split") == "train").drop("split"), model_dir)
+
+
+def train_from_csv(spark: SparkSession, path: str, model_dir: str) -> DataFrame:
+    """The train job on the complete rows of a labelled CSV file, see :func:`train_on`."""
+    return train_on(drop_incomplete(typed_features(read_csv(spark, path))), model_dir)
+
+
+def train_on(train: DataFrame, model_dir: str) -> DataFrame:
+    """Fit preprocessing and six classifiers on four fifths of the rows; save each by name under ``model_dir``.
 
     Returns one row per model with its fit and holdout row counts and holdout AUC.
     """
-    parts = prepare_parts(feature_table(spark, data_dir))
-    train = parts.where(F.col("split") == "train").drop("split").checkpoint()
-    split = holdout_parts(train).checkpoint()
+    spark = train.sparkSession
+    shared_dir(spark)
+    split = holdout_parts(train.checkpoint()).checkpoint()
     fit = split.where(F.col("part") == "fit").drop("part")
     holdout = split.where(F.col("part") == "holdout").drop("part")
     models = fit_models(fit, KEY, LABEL, MODEL_NAMES)

@@ -79,7 +79,7 @@ def orphan_results(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = _current(spark, data_dir, ("raceId", "driverId", "constructorId"))
     races = read_table(spark, data_dir, "races", ["raceId"]).distinct().withColumn("_race", F.lit(True))
     drivers = read_table(spark, data_dir, "drivers", ["driverId"]).distinct().withColumn("_driver", F.lit(True))
-    teams = F.broadcast(read_table(spark, data_dir, "constructors", ["constructorId"]).distinct().withColumn("_team", F.lit(True)))
+    teams = read_table(spark, data_dir, "constructors", ["constructorId"]).distinct().withColumn("_team", F.lit(True))
     flagged = cur.join(races, "raceId", "left").join(drivers, "driverId", "left").join(teams, "constructorId", "left")
     checks = F.array(
         F.when(F.col("_race").isNull(), F.lit("race")),

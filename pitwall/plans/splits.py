@@ -16,7 +16,8 @@ from pitwall.config import HOLDOUT_FRACTION, LABEL, SAMPLE_SIZE, SEED, TEMPORAL_
 from pitwall.operators import sampling
 from pitwall.plans.prepare import feature_table
 from pitwall.session import new_output_dir
-from pitwall.sources.sinks import write_csv
+from pitwall.sources.sinks import read_csv, write_csv
+from pitwall.sources.typed import typed_features
 
 KEY = "resultId"
 
@@ -83,6 +84,17 @@ def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None =
     return parts
 
 
+def splits_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three CSV outputs of the prepare job as later jobs read them, ``output`` telling which."""
+    out = new_output_dir(spark, "prepare_splits")
+    prepare_splits(spark, data_dir, out)
+    rows = None
+    for name in ("sample", "train", "test"):
+        part = typed_features(read_csv(spark, f"{out}/{name}")).withColumn("output", F.lit(name))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
 def prepare_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and positives of the sample, train and test outputs."""
     parts = prepare_parts(feature_table(spark, data_dir))

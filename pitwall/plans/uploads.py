@@ -19,7 +19,8 @@ from pitwall.operators import evaluation as ev
 from pitwall.operators.classifiers import TrainedModel
 from pitwall.plans.models import train_models
 from pitwall.session import new_output_dir
-from pitwall.sources.tables import UPLOAD_CELL_COLUMNS, read_table
+from pitwall.sources.sinks import read_csv
+from pitwall.sources.tables import UPLOAD_CELL_COLUMNS, read_table, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -110,8 +111,17 @@ def load_models(spark: SparkSession, model_dir: str, names=MODEL_NAMES) -> dict[
     return {n: TrainedModel.load(spark, f"{model_dir}/{n}") for n in names}
 
 
+def upload_from_csv(spark: SparkSession, path: str, upload_id: int = 0) -> DataFrame:
+    """A labelled CSV file in the form of an uploaded one, its lines numbered; refused if a column is missing."""
+    cells = read_csv(spark, path)
+    require_columns(cells, UPLOAD_CELL_COLUMNS, "the uploaded file")
+    line = F.monotonically_increasing_id() + 1
+    return cells.select(F.lit(upload_id).cast("long").alias("upload_id"), line.alias("row_no"), *UPLOAD_CELL_COLUMNS)
+
+
 def evaluate_file(spark: SparkSession, uploads: DataFrame, upload_id: int, model_dir: str, model: str) -> DataFrame:
     """Validate one file, show its first lines, score it with one saved model, and report six metrics."""
+    require_columns(uploads, UPLOAD_CELL_COLUMNS, "the uploaded file")
     one = uploads.where(F.col("upload_id") == upload_id)
     check = validation(one).collect()
     if not check or not check[0]["accepted"]:

@@ -17,15 +17,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
-    the SparkContext). When neither is set, a folder under the SQL warehouse is
-    used and registered as the checkpoint folder, so ``DataFrame.checkpoint()``
-    works in every job.
+    the SparkContext) and registered there, so that ``DataFrame.checkpoint()``
+    works in every job. When neither is set, a session on a single machine uses a
+    folder under the SQL warehouse; on a cluster that is an error, as executors
+    might not share it.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = sc.getCheckpointDir()
     if not path:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = warehouse.rstrip("/") + "/_pitwall_checkpoints"
     if not sc.getCheckpointDir():

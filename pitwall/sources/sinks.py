@@ -1,4 +1,4 @@
-"""Writing job outputs: parquet tables and CSV files with a header.
+"""Writing job outputs, and reading them back: parquet tables and CSV files with a header.
 
 Each write goes to a fresh folder (see :func:`pitwall.session.new_output_dir`)
 unless the caller names one, and the written table is read back, so later
@@ -7,10 +7,16 @@ stages start from stored data instead of recomputing the lineage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.session import new_output_dir
 
+#: Cells that stand for a missing value in CSV files of the usual data tools.
+MISSING_CELLS = ("\\N", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as parquet to a new folder ``path`` (an existing one is an error)."""
@@ -48,16 +54,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, null_token: str | None = None) -> DataFrame:
-    """Read CSV files with a header.
+def read_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = MISSING_CELLS) -> DataFrame:
+    """CSV files with a header; every column is text and bound by its name.
 
-    Without a schema every column is text; columns are then cast by name by
-    the caller, since an explicit CSV schema binds by position. ``null_token``
-    (for example ``\\N``) reads as null besides empty cells.
+    Cells that read exactly like one of ``null_tokens`` are null, as are empty ones.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    if null_token is not None:
-        reader = reader.option("nullValue", null_token)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(path)
+    cells = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    return cells.select(*[F.when(~F.col(f"`{c}`").isin("", *null_tokens), F.col(f"`{c}`")).alias(c) for c in cells.columns])

@@ -6,10 +6,9 @@ select columns by name, so Catalyst prunes the scan to what a job uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
 
-# Dimension tables with a fixed size, small enough to broadcast at any scale.
-FIXED_SIZE_TABLES = ("circuits", "constructors", "result_status")
+from pyspark.sql import DataFrame, SparkSession
 
 RESULT_COLUMNS = (
     "resultId",
@@ -67,6 +66,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:
+    """Refuse a table that lacks one of ``columns``, naming all that are missing."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"{what} lacks the columns {', '.join(missing)}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
     """Read table ``name`` from ``data_dir``; ``columns`` narrows it by name."""
     df = spark.read.parquet(table_path(data_dir, name))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.config import CATEGORICAL_FEATURES, FEATURE_COLUMNS, LABEL
 from pitwall.functions.parsing import (
     DECIMAL_PATTERN,
     null_token,
@@ -20,7 +21,7 @@ from pitwall.functions.parsing import (
     parse_ymd_date,
     trimmed,
 )
-from pitwall.sources.tables import DRIVER_COLUMNS, RACE_COLUMNS, RESULT_COLUMNS
+from pitwall.sources.tables import DRIVER_COLUMNS, RACE_COLUMNS, RESULT_COLUMNS, require_columns
 
 # Results text columns parsed as whole numbers, and as decimals.
 RESULT_LONG_TEXT = ("number", "position", "milliseconds", "fastestLap", "rank")
@@ -53,6 +54,20 @@ def typed_drivers(drivers: DataFrame) -> DataFrame:
     return _typed(drivers, DRIVER_COLUMNS, {"number": digits, "dob": parse_ymd_date})
 
 
+def typed_features(cells: DataFrame) -> DataFrame:
+    """Labelled feature rows from text cells, such as those of a CSV file.
+
+    Numbers become whole numbers, null where a cell is no decimal number. Rows keep
+    their ``resultId``, or are numbered where the file has none; other columns are
+    left out. A file without one of the feature columns or the label is refused.
+    """
+    require_columns(cells, FEATURE_COLUMNS, "the feature file")
+    key = parse_long("resultId") if "resultId" in cells.columns else F.monotonically_increasing_id()
+    text = CATEGORICAL_FEATURES[2:]
+    values = [F.col(c) if c in text else parse_double(c).cast("int" if c == LABEL else "long").alias(c) for c in FEATURE_COLUMNS]
+    return cells.select(key.alias("resultId"), *values)
+
+
 def typed_races(races: DataFrame) -> DataFrame:
     """Races with the date parsed (strict ``yyyy-MM-dd``); time stays text."""
     return _typed(races, RACE_COLUMNS, {"date": parse_iso_date})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from table_checks import assert_same_rows, data_dir, duck
 from pitwall.operators import sampling
 from pitwall.plans import splits, splits_sql
+from pitwall.sources.sinks import read_csv, write_csv
 
 
 def test_quota_rule():
@@ -74,6 +75,23 @@ def test_prepare_splits_on_tables(spark, sf001):
     assert parts.select("resultId").distinct().count() == 1500
 
 
+def test_csv_outputs_read_back_as_written(spark, sf001):
+    got = splits.splits_from_csv(spark, sf001)
+    want = splits.prepare_parts(splits.feature_table(spark, sf001))
+    both = want.unionByName(want.withColumn("split", F.lit("sample"))).withColumnRenamed("split", "output")
+    assert got.dtypes == both.select(*got.columns).dtypes
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, both.select(*got.columns).collect()))
+
+
+def test_csv_keeps_nulls_quotes_and_accents(spark, tmp_path):
+    # Made-up names that need quoting.
+    names = [None, 'a "quoted" name', "Pérez, S.", "two\nlines", "NA"]
+    df = spark.createDataFrame(list(enumerate(names)), "id long, name string")
+    write_csv(df, str(tmp_path / "names"))
+    got = {int(r.id): r.name for r in read_csv(spark, str(tmp_path / "names")).collect()}
+    assert got == dict(enumerate([*names[:4], None]))
+
+
 @pytest.mark.parametrize(
     "job,query",
     [
