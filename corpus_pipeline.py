@@ -25,8 +25,13 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near-duplicates.
+
+    Rows that repeat an id count as one document, so that later stages can join
+    by id. Rows without an id go.
+    """
+    kept = docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
