@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.metrics import METRICS, confusion_counts, count_metrics
@@ -103,6 +103,63 @@ def binned_roc_auc(df: DataFrame, group: Sequence[str], label: str, score: str,
     return agg.select(*g, F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("_p") * F.col("_n"))).alias("auc"))
 
 
+def best_thresholds(df: DataFrame, group: Sequence[str], label: str, score: str) -> DataFrame:
+    """The score per group from which on predicting 1 gives the greatest F1, with precision and recall there.
+
+    Of equally good scores the greatest wins. ``f1_at_half`` is the F1 of predicting 1 above 0.5.
+    """
+    g = list(group)
+    counts = score_counts(df, g, label, score)
+    both, high = F.col("pos") + F.col("neg"), F.col(score) > 0.5
+    totals = counts.groupBy(*g).agg(
+        F.sum("pos").alias("_positive"),
+        F.sum(both).alias("_all"),
+        F.sum(F.when(high, F.col("pos")).otherwise(0)).alias("_right_at_half"),
+        F.sum(F.when(high, both).otherwise(0)).alias("_hit_at_half"),
+    )
+    scanned = prefix_sums(counts, g, score, unit_interval_bucket(score, SCORE_BUCKETS), ["pos", "neg"]).join(totals, g)
+    right = F.col("_positive") - F.col("before_pos")
+    hit = F.col("_all") - F.col("before_pos") - F.col("before_neg")
+
+    def ratio(a: Column, b: Column) -> Column:
+        return F.when(b > 0, a / b).otherwise(0.0)
+
+    best = F.struct(
+        ratio(2 * right, hit + F.col("_positive")).alias("f1"),
+        F.col(score).alias("threshold"),
+        ratio(right, hit).alias("precision"),
+        ratio(right, F.col("_positive")).alias("recall"),
+        ratio(2 * F.col("_right_at_half"), F.col("_hit_at_half") + F.col("_positive")).alias("f1_at_half"),
+    )
+    found = scanned.groupBy(*g).agg(F.max(best).alias("_best"))
+    return found.select(*g, *[f"_best.{c}" for c in ("threshold", "precision", "recall", "f1", "f1_at_half")])
+
+
+def calibration(df: DataFrame, group: Sequence[str], label: str, score: str, bands: int = 10) -> DataFrame:
+    """Rows, mean score and share of positives per group and equal-width band of scores; 1.0 is in the last band."""
+    rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    return rows.groupBy(*group, unit_interval_bucket(score, bands).cast("int").alias("band")).agg(
+        F.count("*").alias("n"), F.avg(score).alias("mean_probability"), F.avg(label).alias("positive_share")
+    )
+
+
+def paired_models(df: DataFrame, line: Sequence[str], label: str, predicted: str) -> DataFrame:
+    """Every two models on the lines that both scored: where only one is right, and McNemar's statistic.
+
+    Lines on which the same models are right and wrong are counted together
+    first, so pairs are formed from a few patterns and not from the lines.
+    """
+    verdict = F.struct("model", (F.col(predicted) == F.col(label)).alias("right"))
+    patterns = df.groupBy(*line).agg(F.sort_array(F.collect_list(verdict)).alias("verdicts")).groupBy("verdicts").agg(F.count("*").alias("n"))
+    pairs = patterns.select("n", "verdicts", F.explode("verdicts").alias("a")).select("n", "a", F.explode("verdicts").alias("b"))
+    counts = pairs.where("a.model < b.model").groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"))
+    only_a, only_b = (F.coalesce(F.sum(F.when(F.expr(x), F.col("n"))), F.lit(0)) for x in ("a.right and not b.right", "b.right and not a.right"))
+    differ = F.col("only_a") + F.col("only_b")
+    return counts.agg(F.sum("n").alias("n"), only_a.alias("only_a"), only_b.alias("only_b")).withColumn(
+        "statistic", F.when(differ > 0, F.pow(F.col("only_a") - F.col("only_b"), F.lit(2)) / differ).otherwise(0.0)
+    )
+
+
 def confusion(df: DataFrame, group: Sequence[str], label: str, predicted: str) -> DataFrame:
     """tp, fp, fn, tn per group."""
     return df.groupBy(*group).agg(*confusion_counts(label, predicted))

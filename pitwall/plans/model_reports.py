@@ -112,3 +112,18 @@ def metric_report_by_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.metrics_wide(
         _scored(spark, data_dir), ["upload_id", "model"], "podium_finish", "predicted", "probability", with_n=True
     )
+
+
+def decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability threshold with the best F1 per model, beside the F1 of the usual cut at one half."""
+    return ev.best_thresholds(_scored(spark, data_dir), ["model"], "podium_finish", "probability")
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean probability against the actual podium share, per model and tenth of the probability range."""
+    return ev.calibration(_scored(spark, data_dir), ["model"], "podium_finish", "probability")
+
+
+def model_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two models on the lines both scored, to tell a real difference from chance."""
+    return ev.paired_models(_scored(spark, data_dir), ["upload_id", "row_no"], "podium_finish", "predicted")

@@ -119,3 +119,33 @@ ROC_AUC_BINNED_SQL = (
     + """
 SELECT m.model, a.auc FROM (SELECT DISTINCT model FROM scored) m LEFT JOIN pairs_auc a USING (model)"""
 )
+
+# Best F1 threshold per model, trying every distinct probability on all scored rows.
+DECISION_THRESHOLDS_SQL = _with(_SCORED) + """,
+s AS (SELECT model, podium_finish AS y, probability AS p FROM scored WHERE probability IS NOT NULL),
+cuts AS (
+  SELECT t.model, t.p AS threshold, count(*) FILTER (WHERE s.p >= t.p AND y = 1) AS tp,
+         count(*) FILTER (WHERE s.p >= t.p) AS hit, count(*) FILTER (WHERE y = 1) AS pos,
+         count(*) FILTER (WHERE s.p > 0.5 AND y = 1) AS half_tp, count(*) FILTER (WHERE s.p > 0.5) AS half_hit
+  FROM (SELECT DISTINCT model, p FROM s) t JOIN s ON s.model = t.model GROUP BY t.model, t.p
+),
+f AS (SELECT *, 2.0::DOUBLE * tp / (hit + pos) AS f1 FROM cuts)
+SELECT model, threshold, tp::DOUBLE / hit, CASE WHEN pos = 0 THEN 0.0 ELSE tp::DOUBLE / pos END, f1,
+       CASE WHEN half_hit + pos = 0 THEN 0.0 ELSE 2.0::DOUBLE * half_tp / (half_hit + pos) END
+FROM (SELECT *, row_number() OVER (PARTITION BY model ORDER BY f1 DESC, threshold DESC) AS rn FROM f) WHERE rn = 1"""
+
+# Mean probability and podium share per model and tenth of the probability range.
+PROBABILITY_CALIBRATION_SQL = _with(_SCORED) + """
+SELECT model, CAST(least(floor(probability * 10), 9) AS INTEGER) AS band, count(*) AS n,
+       avg(probability) AS mean_probability, avg(podium_finish) AS positive_share
+FROM scored WHERE probability IS NOT NULL GROUP BY ALL"""
+
+# McNemar's comparison of every two models on the lines both scored.
+MODEL_PAIR_COMPARISON_SQL = _with(_SCORED) + """,
+v AS (SELECT upload_id, row_no, model, predicted = podium_finish AS good FROM scored),
+c AS (
+  SELECT a.model AS model_a, b.model AS model_b, count(*) AS n,
+         count(*) FILTER (WHERE a.good AND NOT b.good) AS only_a, count(*) FILTER (WHERE b.good AND NOT a.good) AS only_b
+  FROM v a JOIN v b ON a.upload_id = b.upload_id AND a.row_no = b.row_no AND a.model < b.model GROUP BY ALL
+)
+SELECT *, CASE WHEN only_a + only_b = 0 THEN 0.0 ELSE (only_a - only_b)::DOUBLE ** 2 / (only_a + only_b) END FROM c"""

@@ -228,6 +228,18 @@ def rolling_finish_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return _driver_history(spark, data_dir).select("resultId", "avg_finish_last_5")
 
 
+def driver_form_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of a driver's rolling finish mean from the first to the last result of each season; below 0 is better."""
+    place = F.struct(*[x for c in ("round", "constructorId", "resultId") for x in (F.col(c).isNull(), F.col(c))])
+    seasons = _driver_history(spark, data_dir).where("year is not null").groupBy("driverId", "year")
+    means = seasons.agg(
+        F.count("*").alias("starts"),
+        F.min_by("avg_finish_last_5", place).alias("first_mean"),
+        F.max_by("avg_finish_last_5", place).alias("last_mean"),
+    )
+    return means.withColumn("change", F.col("last_mean") - F.col("first_mean"))
+
+
 def form_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rolling means banded into three ordered labels (right-closed bins)."""
     return feature_rows(_race_tables(spark, data_dir)).select("resultId", "avg_grid_last_5_cat", "avg_finish_last_5_cat")

@@ -138,3 +138,18 @@ FROM rows_all WHERE"""
     + _COMPLETE
     + "\nGROUP BY year"
 )
+
+# Rolling finish mean of each driver's first and last result of a season.
+DRIVER_FORM_TREND_SQL = _FEATURE_ROWS + """,
+placed AS (
+  SELECT driverId, year, avg_finish_last_5 AS mean,
+    row_number() OVER (PARTITION BY driverId, year ORDER BY "round" NULLS LAST, constructorId NULLS LAST, resultId) AS place,
+    count(*) OVER (PARTITION BY driverId, year) AS starts
+  FROM hist WHERE year IS NOT NULL
+),
+ends AS (
+  SELECT driverId, year, starts, max(mean) FILTER (WHERE place = 1) AS first_mean,
+         max(mean) FILTER (WHERE place = starts) AS last_mean
+  FROM placed GROUP BY ALL
+)
+SELECT *, last_mean - first_mean AS change FROM ends"""

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.config import LABEL, MODEL_NAMES
+from pitwall.config import CATEGORICAL_FEATURES, ID_FEATURES, LABEL, MODEL_NAMES, NUMERIC_FEATURES
 from pitwall.functions.parsing import DECIMAL_PATTERN, UNSIGNED_DECIMAL_PATTERN, parse_double, trimmed
 from pitwall.operators import evaluation as ev
 from pitwall.operators.classifiers import TrainedModel
-from pitwall.plans.models import train_models
+from pitwall.plans.models import category_vocabulary, scaler_statistics, train_models
 from pitwall.session import new_output_dir
 from pitwall.sources.sinks import read_csv
 from pitwall.sources.tables import UPLOAD_CELL_COLUMNS, read_table, require_columns
@@ -106,6 +106,41 @@ def score_lines(models: dict[str, TrainedModel], lines: DataFrame) -> DataFrame:
     )
 
 
+def unseen_categories(uploads: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Cells of the categorical features that are not in ``vocabulary`` (feature, category), as given.
+
+    Ids are compared as numbers, bands as text. A missing cell is not outside the vocabulary.
+    """
+
+    def known_as(feature: str, cell: str) -> Column:
+        return parse_double(cell, DECIMAL_PATTERN).cast("string") if feature in ID_FEATURES else F.col(cell)
+
+    cells = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), known_as(c, c).alias("_key")) for c in CATEGORICAL_FEATURES]
+    found = uploads.select("upload_id", "row_no", F.inline(F.array(*cells))).where(trimmed("value") != "")
+    number = F.col("category").cast("double").cast("string")
+    known = vocabulary.select("feature", F.when(F.col("feature").isin(*ID_FEATURES), number).otherwise(F.col("category")).alias("_key"))
+    return found.join(known, ["feature", "_key"], "left_anti").select("upload_id", "row_no", "feature", "value")
+
+
+def feature_drift(uploads: DataFrame, statistics: DataFrame) -> DataFrame:
+    """How far the mean of each numeric feature of a file lies from ``statistics`` (feature, mean, scale), in scales."""
+    counts = [x for c in NUMERIC_FEATURES for x in (F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"mean_{c}"))]
+    files = typed_uploads(uploads).groupBy("upload_id").agg(F.count("*").alias("_lines"), *counts)
+    cells = [
+        F.struct(
+            F.lit(c).alias("feature"),
+            F.col(f"n_{c}").alias("n"),
+            (F.col("_lines") - F.col(f"n_{c}")).alias("n_unreadable"),
+            F.col(f"mean_{c}").alias("mean"),
+        )
+        for c in NUMERIC_FEATURES
+    ]
+    fitted = statistics.select("feature", F.col("mean").alias("_mean"), F.col("scale").alias("_scale"))
+    found = files.select("upload_id", F.inline(F.array(*cells))).join(fitted, "feature")
+    shift = (F.col("mean") - F.col("_mean")) / F.col("_scale")
+    return found.select("upload_id", "feature", "n", "n_unreadable", "mean", shift.alias("shift"))
+
+
 def load_models(spark: SparkSession, model_dir: str, names=MODEL_NAMES) -> dict[str, TrainedModel]:
     """Saved models by name."""
     return {n: TrainedModel.load(spark, f"{model_dir}/{n}") for n in names}
@@ -151,6 +186,16 @@ def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(read_table(spark, data_dir, "feature_uploads"))
 
 
+def upload_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded cells whose constructor, circuit or band no training row has, so that the models cannot use them."""
+    return unseen_categories(read_table(spark, data_dir, "feature_uploads"), category_vocabulary(spark, data_dir))
+
+
+def upload_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of every uploaded file's numeric features from the training rows."""
+    return feature_drift(read_table(spark, data_dir, "feature_uploads"), scaler_statistics(spark, data_dir))
+
+
 def _trained(spark: SparkSession, data_dir: str) -> str:
     model_dir = new_output_dir(spark, "models")
     summary = train_models(spark, data_dir, model_dir)

@@ -25,6 +25,8 @@ CASES = [
     (mr.model_comparison, sql.MODEL_COMPARISON_SQL),
     (mr.metric_report, sql.METRIC_REPORT_SQL),
     (mr.metric_report_by_upload, sql.METRIC_REPORT_BY_UPLOAD_SQL),
+    (mr.decision_thresholds, sql.DECISION_THRESHOLDS_SQL),
+    (mr.model_pair_comparison, sql.MODEL_PAIR_COMPARISON_SQL),
 ]
 
 
@@ -35,6 +37,13 @@ def test_matches_reference_sql(spark, folder, job, query):
     assert_same_rows(job(spark, path), duck(path), query, digits=9)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_calibration_matches_reference_sql(spark, folder):
+    # Means of short decimals may lie half-way between two roundings to nine digits.
+    path = data_dir(folder)
+    assert_same_rows(mr.probability_calibration(spark, path), duck(path), sql.PROBABILITY_CALIBRATION_SQL, digits=12)
+
+
 def _scored(spark, rows):
     return spark.createDataFrame(rows, "model string, podium_finish int, predicted int, probability double")
 
@@ -103,3 +112,10 @@ def test_mcc_does_not_overflow(spark):
         F.lit(1_000_000_000).alias("fn"), F.lit(3_000_000_000).alias("tn"),
     )
     assert df.select(mcc()).collect()[0][0] == pytest.approx(0.5)
+
+
+def test_best_threshold_of_four_rows(spark):
+    df = _scored(spark, [("m", y, int(s > 0.5), s) for y, s in [(1, 0.9), (0, 0.6), (1, 0.4), (0, 0.2)]])
+    best = ev.best_thresholds(df, ["model"], "podium_finish", "probability").collect()[0]
+    assert best.threshold == 0.4 and best.recall == 1 and best.f1_at_half == 0.5
+    assert best.precision == pytest.approx(2 / 3) and best.f1 == pytest.approx(0.8)

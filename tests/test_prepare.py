@@ -15,6 +15,7 @@ CASES = [
     (prepare.constructor_experience, prepare_sql.CONSTRUCTOR_EXPERIENCE_SQL),
     (prepare.rolling_grid_mean, prepare_sql.ROLLING_GRID_MEAN_SQL),
     (prepare.rolling_finish_mean, prepare_sql.ROLLING_FINISH_MEAN_SQL),
+    (prepare.driver_form_trend, prepare_sql.DRIVER_FORM_TREND_SQL),
     (prepare.form_bands, prepare_sql.FORM_BANDS_SQL),
     (prepare.feature_table, prepare_sql.FEATURE_TABLE_SQL),
     (prepare.feature_table_no_leak, prepare_sql.FEATURE_TABLE_NO_LEAK_SQL),

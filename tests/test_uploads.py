@@ -43,3 +43,36 @@ def test_evaluation_refuses_a_file_without_both_labels(spark, tmp_path):
     files = spark.createDataFrame(lines, f"upload_id long, row_no long, uploaded_at timestamp, {cols}")
     with pytest.raises(ValueError):
         uploads.evaluate_file(spark, files, 3, str(tmp_path / "no-models"), "logistic_regression")
+
+
+def _upload(spark, lines):
+    """Made-up uploaded lines: the given cells, all others null."""
+    from pitwall.sources.tables import UPLOAD_CELL_COLUMNS
+
+    rows = [(1, i, *(line.get(c) for c in UPLOAD_CELL_COLUMNS)) for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "upload_id long, row_no long, " + ", ".join(f"{c} string" for c in UPLOAD_CELL_COLUMNS))
+
+
+def test_unseen_categories(spark):
+    known = spark.createDataFrame(
+        [("constructorId", "4"), ("circuitId", "7"), ("avg_grid_last_5_cat", "front")], "feature string, category string"
+    )
+    lines = [
+        {"constructorId": " 4.0 ", "circuitId": "7", "avg_grid_last_5_cat": "front"},
+        {"constructorId": "5", "circuitId": "x", "avg_grid_last_5_cat": "Front", "avg_finish_last_5_cat": " \t"},
+    ]
+    got = {(r.row_no, r.feature, r.value) for r in uploads.unseen_categories(_upload(spark, lines), known).collect()}
+    assert got == {(1, "constructorId", "5"), (1, "circuitId", "x"), (1, "avg_grid_last_5_cat", "Front")}
+
+
+def test_feature_drift(spark):
+    fitted = spark.createDataFrame([("grid", 10.0, 2.0), ("laps", 50.0, 5.0)], "feature string, mean double, scale double")
+    rows = uploads.feature_drift(_upload(spark, [{"grid": "12"}, {"grid": " 16"}, {"grid": "?"}]), fitted).collect()
+    got = {r.feature: (r.n, r.n_unreadable, r.mean, r.shift) for r in rows}
+    assert got == {"grid": (2, 1, 14.0, 2.0), "laps": (0, 3, None, None)}
+
+
+def test_upload_checks_on_the_training_vocabulary(spark, sf0001):
+    files = spark.read.parquet(f"{sf0001}/feature_uploads.parquet").select("upload_id").distinct().count()
+    assert uploads.upload_feature_drift(spark, sf0001).count() == 7 * files
+    assert uploads.upload_unseen_categories(spark, sf0001).where("trim(value) = ''").count() == 0
