@@ -39,9 +39,12 @@ def test_matches_reference_sql(spark, folder, job, query):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_calibration_matches_reference_sql(spark, folder):
-    # Means of short decimals may lie half-way between two roundings to nine digits.
+    # Means of short decimals may lie half-way between two roundings, so they are compared by their distance.
     path = data_dir(folder)
-    assert_same_rows(mr.probability_calibration(spark, path), duck(path), sql.PROBABILITY_CALIBRATION_SQL, digits=12)
+    got = sorted(tuple(r) for r in mr.probability_calibration(spark, path).collect())
+    want = sorted(duck(path).execute(sql.PROBABILITY_CALIBRATION_SQL).fetchall())
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    assert [x for r in got for x in r[3:]] == pytest.approx([x for r in want for x in r[3:]], abs=1e-9)
 
 
 def _scored(spark, rows):
