@@ -100,7 +100,7 @@ def _informative_words(docs: DataFrame, categories: Sequence[str]) -> np.ndarray
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, counts)], ["word", "n", *categories])
 
     kinds = ", ".join(f"`{c}` long" for c in ("word", "n", *categories))
-    counts = docs.mapInArrow(run, kinds).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", *categories)]).where("n >= 5")
+    counts = docs.mapInArrow(run, kinds).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", *categories)])
     total = docs.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
     found = [np.zeros(0, np.uint64)]
     for c in categories:

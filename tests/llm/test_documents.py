@@ -161,6 +161,16 @@ def test_models_on_held_out_documents(spark, sf001):
     assert toxic and len(toxic & clean) < 0.02 * len(clean)
 
 
+def test_rare_words_tell_toxic_documents(spark):
+    """A word that only three labelled documents hold; all texts are made up for the test."""
+    rows = [(i, f"calm {'vile ' if i < 3 else ''}day n{i}", int(i < 3)) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    chain = toxicity.fit_chain(table.select("doc_id", "text"), table.select("doc_id", "toxic"), ("toxic",))
+    seen = spark.createDataFrame([(1, "calm vile day"), (2, "calm day")], "doc_id long, text string")
+    vile, calm = (r.p.toxic for r in seen.select("doc_id", toxicity.toxicity_scores("text", chain).alias("p")).orderBy("doc_id").collect())
+    assert vile >= toxicity.THRESHOLD > calm
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
