@@ -36,11 +36,16 @@ def url_part(url: str | Column, part: int) -> Column:
 
 
 def canonical_url(url: str) -> Column:
-    """One spelling of a URL: host without ``www.``, path without a final slash, query without tracking parameters."""
+    """One spelling of a URL: host without ``www.``, path without a final slash, query without tracking parameters.
+
+    A text without ``://`` is read as host and path.
+    """
+    parts = r"^(?:[^/?#]*://|//)?([^/?#]*)([^?#]*)"
+    host, path = (F.coalesce(F.regexp_extract(url, parts, i), F.lit("")) for i in (1, 2))
     query = F.coalesce(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), F.lit(""))
     query = F.regexp_replace(query, r"(^|&)(utm_[^=&]*|ref|fbclid|gclid)(=[^&]*)?(?=&|$)", "")
-    host = F.regexp_replace(url_part(url, 1), r"^www\.|:(80|443)$", "")
-    path = F.regexp_replace(url_part(url, 2), r"/+$", "")
+    host = F.regexp_replace(_lower(host), r"^www\.|:(80|443)$", "")
+    path = F.regexp_replace(path, r"/+$", "")
     return F.concat(host, path, F.when(F.length(query) > 0, F.concat(F.lit("?"), F.ltrim(query, F.lit("&")))).otherwise(""))
 
 

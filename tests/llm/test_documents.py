@@ -138,6 +138,15 @@ def test_url_rules_and_list(spark):
     assert got == [("a.org/x", "block"), ("org/", "allow"), *[(None, "allow")] * 3, (None, "block"), (None, "allow")]
 
 
+def test_urls_without_scheme_match_the_list(spark):
+    urls = ["bad.net/p", "http://bad.net/p", "good.net/p", "bad.net/q", "//www.BAD.net/p/", "other.net/a", "http://other.net/a"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    listed = spark.createDataFrame([("bad.net/p",), ("https://other.net/a",)], "url string")
+    got = url_filter.filter_urls(pages, listed, []).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == ["block", "block", "allow", "allow", "block", "block", "block"]
+    assert (got[0].host, got[0].path) == ("", "")
+
+
 def test_vector_search_equals_brute_force(spark):
     x = np.random.default_rng(3).integers(-9, 9, (300, 5))
     x[50:90] = x[50]
