@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +119,12 @@ def covered(n: int, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
     return np.cumsum(edge[:-1]) > 0
 
 
+def kept_words(text: str | None, gone: np.ndarray) -> bytes:
+    """The words of a text between white space that are not gone, joined by single spaces."""
+    found = (text or "").encode().split()
+    return b" ".join(compress(found, ~gone) if gone.any() else found)
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch of about ``size`` bytes of text each, at least one row, so that working arrays stay small."""
     if not batch.num_rows:
