@@ -9,8 +9,10 @@ Distance ties go to the smaller fit key.
 
 The fit rows are cut into blocks of a fixed size. Each Arrow batch of scored rows
 is compared with a block in NumPy, and only the k nearest of each block leave the
-task, so no pair of rows is ever shuffled. More fit rows mean more blocks, not
-larger ones.
+task, so no pair of rows is ever shuffled. A single block travels to the tasks with
+the function. Several blocks stay in Spark: they are dealt out with the scored
+rows over a grid, in which each block meets each share of the scored rows once. More
+fit rows mean more blocks, not larger ones, and none passes through the driver.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.preprocessing import KEY_SUFFIX, SCALED_SUFFIX, Preprocessing, scaler_statement
@@ -31,6 +33,43 @@ from pitwall.operators.preprocessing import KEY_SUFFIX, SCALED_SUFFIX, Preproces
 FIT_BLOCK = 50_000
 # Scored rows compared with a block at a time.
 SCORED_ROWS = 64
+# Shares of the scored rows that meet each block in tasks of their own.
+SHARES = 64
+
+
+def _arrays(prep: Preprocessing, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled numbers, and the place of each category in its vocabulary (-1: not there)."""
+    numbers = [np.asarray(rows.column(f"{c}{SCALED_SUFFIX}"), float) for c in prep.stats]
+    codes = []
+    for c, categories in prep.vocab.items():
+        place = {category: i for i, category in enumerate(categories)}
+        codes.append([place.get(x, -1) for x in rows.column(f"{c}{KEY_SUFFIX}").to_pylist()])
+    return np.stack(numbers, 1), np.array(codes, np.int64).reshape(len(codes), rows.num_rows).T
+
+
+def _nearest(prep: Preprocessing, k: int, block: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The k nearest rows of one block for every scored row."""
+    numbers, codes = _arrays(prep, block)
+    ids, labels = block.column("_fkey").combine_chunks(), block.column("_flabel").combine_chunks()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(i, SCORED_ROWS) for batch in batches for i in range(0, batch.num_rows, SCORED_ROWS)):
+            own, own_codes = _arrays(prep, part)
+            d2 = np.zeros((len(own), len(numbers)))
+            for a, b in zip(own.T, numbers.T, strict=True):
+                d2 += (a[:, None] - b) ** 2
+            for a, b in zip(own_codes.T, codes.T, strict=True):
+                d2 += np.where(a[:, None] < 0, 1.0, np.where(a[:, None] == b, 0.0, 2.0))
+            farthest = np.partition(d2, min(k, len(numbers)) - 1, axis=1)[:, min(k, len(numbers)) - 1]
+            row, near = np.nonzero(d2 <= farthest[:, None])
+            order = np.lexsort((near, d2[row, near], row))
+            row, near = row[order], near[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, near = row[first], near[first]
+            columns = [part.column("_skey").take(pa.array(row)), ids.take(pa.array(near)), labels.take(pa.array(near)), pa.array(d2[row, near])]
+            yield pa.RecordBatch.from_arrays(columns, ["_skey", "_fkey", "_flabel", "_d2"])
+
+    return run
 
 
 @dataclass
@@ -67,37 +106,34 @@ class NeighborModel:
         return prepared.select(F.col(key or self.key).alias("_skey"), *z, *keys)
 
     @staticmethod
-    def _arrays(prep: Preprocessing, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Scaled numbers, and the place of each category in its vocabulary (-1: not there)."""
-        numbers = [np.asarray(rows.column(f"{c}{SCALED_SUFFIX}"), float) for c in prep.stats]
-        codes = []
-        for c, categories in prep.vocab.items():
-            place = {category: i for i, category in enumerate(categories)}
-            codes.append([place.get(x, -1) for x in rows.column(f"{c}{KEY_SUFFIX}").to_pylist()])
-        return np.stack(numbers, 1), np.array(codes, np.int64).reshape(len(codes), rows.num_rows).T
-
-    def _nearest(self, block: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        """The k nearest rows of one block for every scored row."""
-        arrays, prep, k = self._arrays, self.prep, self.k
-        numbers, codes = arrays(prep, block)
-        ids, labels = block.column("_fkey").combine_chunks(), block.column("_flabel").combine_chunks()
+    def _every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def _dealt(self, scored: DataFrame, blocks: int) -> DataFrame:
+        """Each block of fit rows followed by one share of the scored rows, for every pair of the two."""
+        fit = self.fit.withColumn("_block", F.pmod(F.xxhash64("_fkey"), F.lit(blocks)).cast("int")).withColumn("_share", self._every(SHARES))
+        asked = scored.withColumn("_share", F.pmod(F.xxhash64("_skey"), F.lit(SHARES)).cast("int")).withColumn("_block", self._every(blocks))
+        both = fit.withColumn("_scored", F.lit(0)).unionByName(asked.withColumn("_scored", F.lit(1)), allowMissingColumns=True)
+        order = ("_block", "_share", "_scored", "_fkey")
+        return both.repartition("_block", "_share").sortWithinPartitions(*order)
+
+    def _met(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        prep, k = self.prep, self.k
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch.slice(i, SCORED_ROWS) for batch in batches for i in range(0, batch.num_rows, SCORED_ROWS)):
-                own, own_codes = arrays(prep, part)
-                d2 = np.zeros((len(own), len(numbers)))
-                for a, b in zip(own.T, numbers.T, strict=True):
-                    d2 += (a[:, None] - b) ** 2
-                for a, b in zip(own_codes.T, codes.T, strict=True):
-                    d2 += np.where(a[:, None] < 0, 1.0, np.where(a[:, None] == b, 0.0, 2.0))
-                farthest = np.partition(d2, min(k, len(numbers)) - 1, axis=1)[:, min(k, len(numbers)) - 1]
-                row, near = np.nonzero(d2 <= farthest[:, None])
-                order = np.lexsort((near, d2[row, near], row))
-                row, near = row[order], near[order]
-                first = np.arange(len(row)) - np.searchsorted(row, row) < k
-                row, near = row[first], near[first]
-                columns = [part.column("_skey").take(pa.array(row)), ids.take(pa.array(near)), labels.take(pa.array(near)), pa.array(d2[row, near])]
-                yield pa.RecordBatch.from_arrays(columns, ["_skey", "_fkey", "_flabel", "_d2"])
+            cell, block, nearest = None, [], None
+            for batch in batches:
+                kind = np.stack([batch.column(c).to_numpy() for c in ("_block", "_share", "_scored")])
+                cuts = np.flatnonzero((kind[:, 1:] != kind[:, :-1]).any(0)) + 1
+                for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True) if batch.num_rows else ():
+                    if cell != tuple(kind[:2, start]):
+                        cell, block, nearest = tuple(kind[:2, start]), [], None
+                    part = batch.slice(start, end - start)
+                    if not kind[2, start]:
+                        block.append(part)
+                    elif block:
+                        nearest = nearest or _nearest(prep, k, pa.Table.from_batches(block))
+                        yield from nearest(iter([part]))
 
         return run
 
@@ -106,17 +142,11 @@ class NeighborModel:
         scored = self._prepare_scored(df, key)
         kinds = {"_skey": scored.schema["_skey"].dataType, "_fkey": self.fit.schema["_fkey"].dataType}
         schema = ", ".join([*(f"{c} {t.simpleString()}" for c, t in kinds.items()), "_flabel double", "_d2 double"])
-        blocks = math.ceil(self.n_fit / FIT_BLOCK)
-        found = None
-        for i in range(blocks):
-            block = self.fit.where(F.pmod(F.xxhash64("_fkey"), F.lit(blocks)) == i).toArrow().sort_by("_fkey")
-            if block.num_rows:
-                near = scored.mapInArrow(self._nearest(block), schema)
-                found = near if found is None else found.unionByName(near)
-        if found is None:
+        if not self.n_fit:
             return scored.sparkSession.createDataFrame([], schema)
-        if blocks == 1:
-            return found
+        if self.n_fit <= FIT_BLOCK:
+            return scored.mapInArrow(_nearest(self.prep, self.k, self.fit.toArrow().sort_by("_fkey")), schema)
+        found = self._dealt(scored, math.ceil(self.n_fit / FIT_BLOCK)).mapInArrow(self._met(), schema)
         rank = F.row_number().over(Window.partitionBy("_skey").orderBy("_d2", "_fkey"))
         return found.withColumn("_rank", rank).where(F.col("_rank") <= self.k).drop("_rank")
 

@@ -166,13 +166,13 @@ def train_models(spark: SparkSession, data_dir: str, model_dir: str) -> DataFram
     return train_on(parts.where(F.col("split") == "train").drop("split"), model_dir)
 
 
-def train_from_csv(spark: SparkSession, path: str, model_dir: str) -> DataFrame:
+def train_from_csv(spark: SparkSession, path: str, model_dir: str, names=MODEL_NAMES) -> DataFrame:
     """The train job on the complete rows of a labelled CSV file, see :func:`train_on`."""
-    return train_on(drop_incomplete(typed_features(read_csv(spark, path))), model_dir)
+    return train_on(drop_incomplete(typed_features(read_csv(spark, path))), model_dir, names)
 
 
-def train_on(train: DataFrame, model_dir: str) -> DataFrame:
-    """Fit preprocessing and six classifiers on four fifths of the rows; save each by name under ``model_dir``.
+def train_on(train: DataFrame, model_dir: str, names=MODEL_NAMES) -> DataFrame:
+    """Fit preprocessing and the named classifiers on four fifths of the rows; save each by name under ``model_dir``.
 
     Returns one row per model with its fit and holdout row counts and holdout AUC.
     """
@@ -181,14 +181,13 @@ def train_on(train: DataFrame, model_dir: str) -> DataFrame:
     split = holdout_parts(train.checkpoint()).checkpoint()
     fit = split.where(F.col("part") == "fit").drop("part")
     holdout = split.where(F.col("part") == "holdout").drop("part")
-    models = fit_models(fit, KEY, LABEL, MODEL_NAMES)
+    models = fit_models(fit, KEY, LABEL, names)
     for name, m in models.items():
         m.save(f"{model_dir}/{name}")
     n_fit, n_holdout = fit.count(), holdout.count()
     scored = score_all(models, holdout).join(holdout.select(KEY, LABEL), KEY)
     auc = ev.roc_auc(scored, ["model"], LABEL, "probability")
-    names = spark.createDataFrame([(n,) for n in MODEL_NAMES], "model string")
-    return names.join(auc, "model", "left").select(
+    return spark.createDataFrame([(n,) for n in names], "model string").join(auc, "model", "left").select(
         "model",
         F.lit(n_fit).cast("long").alias("fit_rows"),
         F.lit(n_holdout).cast("long").alias("holdout_rows"),
@@ -199,3 +198,14 @@ def train_on(train: DataFrame, model_dir: str) -> DataFrame:
 def train_six_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train job with its models saved under a fresh folder."""
     return train_models(spark, data_dir, new_output_dir(spark, "models"))
+
+
+def knn_scores_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train job's 1,000 rows with their part, and the saved neighbour model's score of the 200 held out."""
+    model_dir = new_output_dir(spark, "models")
+    parts = prepare_parts(feature_table(spark, data_dir))
+    train = parts.where(F.col("split") == "train").drop("split").checkpoint()
+    train_on(train, model_dir, ["knn"])
+    rows = holdout_parts(train).checkpoint()
+    scores = TrainedModel.load(spark, f"{model_dir}/knn").score(rows.where(F.col("part") == "holdout"), KEY)
+    return rows.select(KEY, LABEL, "part").join(scores, KEY, "left").select(KEY, LABEL, "part", "probability", "prediction")

@@ -18,7 +18,7 @@ size check allows and otherwise shuffles.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +37,9 @@ from pitwall.functions.parsing import age_in_years, null_token, parse_ymd_date
 from pitwall.operators.history import earlier_rows, recent_history
 from pitwall.operators.versions import latest_version
 from pitwall.session import new_output_dir
-from pitwall.sources.sinks import materialized
+from pitwall.sources.sinks import materialized, read_csv
 from pitwall.sources.tables import read_table
+from pitwall.sources.typed import typed_raw
 
 # Columns of the current results that the feature job uses.
 _RESULT_FIELDS = ("resultId", "raceId", "driverId", "constructorId", "grid", "laps", "positionOrder")
@@ -62,6 +63,11 @@ class RaceTables:
             constructors=read_table(spark, data_dir, "constructors"),
         )
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, folder: str) -> "RaceTables":
+        """The same tables from CSV files with a header, each in a folder of its name."""
+        return cls(*(typed_raw(read_csv(spark, f"{folder}/{f.name}")) for f in fields(cls)))
+
 
 def null_tokens(df: DataFrame) -> DataFrame:
     """Every string column with exact ``\\N`` text turned into null."""
@@ -90,9 +96,9 @@ def race_keys(races: DataFrame) -> DataFrame:
     return races.select("raceId", "year", "round", "circuitId")
 
 
-def dated_results(t: RaceTables, fields=_RESULT_FIELDS) -> DataFrame:
+def dated_results(t: RaceTables, wanted=_RESULT_FIELDS) -> DataFrame:
     """Current results with year, round and circuit of their race."""
-    cur = null_tokens(current_results(t.results).select(*dict.fromkeys(("resultId", *fields))))
+    cur = null_tokens(current_results(t.results).select(*dict.fromkeys(("resultId", *wanted))))
     return cur.join(race_keys(t.races), "raceId", "left")
 
 

@@ -153,3 +153,34 @@ ends AS (
   FROM placed GROUP BY ALL
 )
 SELECT *, last_mean - first_mean AS change FROM ends"""
+
+# Feature rows added, removed or changed by results loaded since 1 July 2026.
+_EARLIER_FEATURES = FEATURE_TABLE_SQL.replace("FROM results\n", "FROM results WHERE loaded_at < TIMESTAMP '2026-07-01'\n")
+_DIFFERING = ", ".join(
+    f"""CASE WHEN o."{c}" IS DISTINCT FROM n."{c}" THEN '{c}' END"""
+    for c in (
+        "grid",
+        "laps",
+        "year",
+        "round",
+        "driver_age",
+        "driver_experience",
+        "constructor_experience",
+        "constructorId",
+        "circuitId",
+        "avg_grid_last_5_cat",
+        "avg_finish_last_5_cat",
+        "podium_finish",
+    )
+)
+STALE_FEATURE_ROWS_SQL = f"""
+WITH o AS ({_EARLIER_FEATURES}), n AS ({FEATURE_TABLE_SQL}),
+both_sides AS (
+  SELECT coalesce(o.resultId, n.resultId) AS resultId,
+         CASE WHEN o.resultId IS NULL THEN 'added' WHEN n.resultId IS NULL THEN 'removed' ELSE 'changed' END AS status,
+         list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) AS names
+  FROM o FULL JOIN n ON o.resultId = n.resultId
+)
+SELECT resultId, status, CASE WHEN status = 'changed' THEN names ELSE [] END AS changed_columns
+FROM both_sides WHERE status <> 'changed' OR len(names) > 0
+"""

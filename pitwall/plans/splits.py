@@ -72,11 +72,10 @@ def stratified_sample_approx(spark: SparkSession, data_dir: str, target: int = S
     return sampling.bernoulli_draw(ft, KEY, min(1.0, target / n) if n else 0.0, SEED)
 
 
-def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Draw the sample, train and test rows and write them as three CSV outputs with a header."""
-    out = output_dir or new_output_dir(spark, "prepare_splits")
+def write_parts(ft: DataFrame, out: str) -> DataFrame:
+    """Draw the sample, train and test rows of ``ft`` and write each as CSV with a header under ``out``."""
     # The sample has a fixed size (1,500 rows): checkpoint it once and write all three files from it.
-    parts = prepare_parts(feature_table(spark, data_dir)).checkpoint()
+    parts = prepare_parts(ft).checkpoint()
     stored = parts.coalesce(1)
     write_csv(stored.drop("split"), f"{out}/sample")
     write_csv(stored.where("split = 'train'").drop("split"), f"{out}/train")
@@ -84,6 +83,11 @@ def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None =
     return parts
 
 
+def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The prepare job's end: sample, train and test rows as three CSV outputs."""
+    return write_parts(feature_table(spark, data_dir), output_dir or new_output_dir(spark, "prepare_splits"))
+
+
 def splits_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three CSV outputs of the prepare job as later jobs read them, ``output`` telling which."""
     out = new_output_dir(spark, "prepare_splits")

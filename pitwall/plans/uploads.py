@@ -19,7 +19,7 @@ from pitwall.operators import evaluation as ev
 from pitwall.operators.classifiers import TrainedModel
 from pitwall.plans.models import category_vocabulary, scaler_statistics, train_models
 from pitwall.session import new_output_dir
-from pitwall.sources.sinks import read_csv
+from pitwall.sources.sinks import MISSING_CELLS, read_csv, read_csv_files
 from pitwall.sources.tables import UPLOAD_CELL_COLUMNS, read_table, require_columns
 
 log = logging.getLogger(__name__)
@@ -50,17 +50,18 @@ def typed_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def validation(uploads: DataFrame) -> DataFrame:
-    """Per file: lines, missing, invalid, 0 and 1 labels, and whether it may be evaluated."""
+def validation(uploads: DataFrame, file: str = "upload_id", *also: Column) -> DataFrame:
+    """Per file: lines, missing, invalid, 0 and 1 labels, what ``also`` aggregates, and whether it may be evaluated."""
     missing, label = label_state(LABEL)
     return (
-        uploads.groupBy("upload_id")
+        uploads.groupBy(file)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(missing).alias("n_missing"),
             F.count_if(~missing & label.isNull()).alias("n_invalid"),
             F.count_if(label == 0).alias("n_neg"),
             F.count_if(label == 1).alias("n_pos"),
+            *also,
         )
         .withColumn(
             "accepted",
@@ -154,6 +155,31 @@ def upload_from_csv(spark: SparkSession, path: str, upload_id: int = 0) -> DataF
     return cells.select(F.lit(upload_id).cast("long").alias("upload_id"), line.alias("row_no"), *UPLOAD_CELL_COLUMNS)
 
 
+def intake(spark: SparkSession, path: str) -> DataFrame:
+    """Take in all CSV files below ``path`` at once: one row per ``file``, whatever columns it has.
+
+    ``n_rows`` counts its lines and ``n_missing`` the empty and missing cells of the
+    feature columns. ``outcome`` is ``no_label_column``, ``not_binary`` (labels other
+    than 0 and 1, missing ones, or only one of the two) or ``accepted``, and
+    ``refusal`` tells the sender why a file is refused.
+    """
+    headers, cells = read_csv_files(spark, path, UPLOAD_CELL_COLUMNS)
+    features = [c for c in UPLOAD_CELL_COLUMNS if c != LABEL]
+    missing = sum(F.when(F.coalesce(c, F.lit("")).isin("", *MISSING_CELLS), 1).otherwise(0) for c in features)
+    found = validation(cells, "file", F.sum(missing).alias("n_missing_cells"))
+    outcome = F.when(~F.array_contains("names", LABEL), "no_label_column").when(F.col("accepted"), "accepted").otherwise("not_binary")
+    refusal = F.when(outcome == "no_label_column", f"the file lacks the column {LABEL}").when(
+        outcome == "not_binary", f"every line needs 0 or 1 in the column {LABEL}, and both must occur"
+    )
+    return headers.join(found, "file", "left").select(
+        "file",
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.coalesce("n_missing_cells", F.lit(0)).alias("n_missing"),
+        outcome.alias("outcome"),
+        refusal.alias("refusal"),
+    )
+
+
 def evaluate_file(spark: SparkSession, uploads: DataFrame, upload_id: int, model_dir: str, model: str) -> DataFrame:
     """Validate one file, show its first lines, score it with one saved model, and report six metrics."""
     require_columns(uploads, UPLOAD_CELL_COLUMNS, "the uploaded file")

@@ -28,6 +28,20 @@ RESULT_LONG_TEXT = ("number", "position", "milliseconds", "fastestLap", "rank")
 RESULT_DOUBLE_TEXT = ("fastestLapSpeed",)
 
 
+# Columns of the raw race tables that are no text.
+RAW_TYPES = {
+    **dict.fromkeys(("resultId", "raceId", "driverId", "constructorId", "circuitId", "series_id", "statusId"), "long"),
+    **dict.fromkeys(("year", "round", "grid", "positionOrder", "laps"), "long"),
+    "points": "double",
+    "loaded_at": "timestamp_ntz",
+}
+
+
+def typed_raw(cells: DataFrame) -> DataFrame:
+    """A raw race table whose cells were read as text, such as from CSV, with its own types again."""
+    return cells.select(*[F.col(c).try_cast(RAW_TYPES[c]).alias(c) if c in RAW_TYPES else c for c in cells.columns])
+
+
 def _typed(df: DataFrame, columns, convert) -> DataFrame:
     out = []
     types = dict((f.name, f.dataType.simpleString()) for f in df.schema)
