@@ -49,13 +49,14 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
 
     Needs ``page_id``, ``url`` and ``html`` (null: an empty payload); other columns
     are ignored. Of pages with equal payloads of at least ``least_bytes`` the one
-    with the smallest id becomes a response, the others revisit it.
+    with the smallest id becomes a response, the others revisit it. Rows that repeat
+    an id get a record each, alike in type. A page without an id is always a response.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), payload_digest("html").alias("digest"))
     first = pages.groupBy("digest").agg(F.min("page_id").alias("first_id"))
     pages = pages.join(first, "digest").withColumn("bytes", F.octet_length("html"))
-    revisit = (F.col("page_id") > F.col("first_id")) & (F.col("bytes") >= least_bytes)
+    revisit = F.coalesce(F.col("page_id") > F.col("first_id"), F.lit(False)) & (F.col("bytes") >= least_bytes)
     block = F.concat(
         _lines("HTTP/1.1 200 OK", "Content-Type: text/html; charset=UTF-8", _field("Content-Length", F.col("bytes").cast("string")), ""),
         F.when(revisit, "").otherwise(F.col("html")),
@@ -65,7 +66,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00
         _lines(
             "WARC/1.1",
             F.when(revisit, "WARC-Type: revisit").otherwise("WARC-Type: response"),
-            _field("WARC-Record-ID", F.coalesce(F.format_string("<urn:page:%d>", "page_id"), F.lit("<urn:page:>"))),
+            _field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
             f"WARC-Date: {date}",
             _field("WARC-Target-URI", "url"),
             F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
@@ -111,7 +112,8 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digest = head["warc-payload-digest"].removeprefix("sha1:")
             refers_to = _number(head.get("warc-refers-to"))
             rows.append((_number(head["warc-record-id"]), head["warc-target-uri"], size, digest, head["warc-type"], refers_to))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
+        columns = zip(*rows, strict=True) if rows else [()] * len(names)  # the file of an empty partition holds no record
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

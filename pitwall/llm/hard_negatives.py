@@ -22,27 +22,22 @@ stream past the anchors, block by block:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm import vectors as v
-from pitwall.llm.groups import group_bounds
+from pitwall.llm.grid import meet
 from pitwall.sources.sinks import materialized
 
 #: Components of all anchors that a task holds at once.
 HELD = 1 << 20
-#: Rows are dealt to at most so many tasks per group of anchors, and to no more than one per so many rows.
-SPREAD, LEAST_ROWS = 32, 1024
-#: Anchors and rows that are compared at once, and dimensions that enter the index together.
-ANCHORS, ROWS, STEP = 256, 2048, 8
+#: Anchors that are compared with a block at once, and dimensions that enter the index together.
+ANCHORS, STEP = 256, 8
 #: Shares of the highest possible score that serve as first thresholds.
 LEVELS = (0.9, 0.7, 0.5, 0.3)
 
-_WINDOWS = "array<struct<key: long, low: long, high: long>>"
 _FOUND = "anchor_id long, key long, id long, score long"
 
 
@@ -56,9 +51,8 @@ def _tails(x: np.ndarray) -> np.ndarray:
 class _Anchors:
     """Anchors of one task with the best rows found for each of their windows so far."""
 
-    def __init__(self, parts: list[pa.RecordBatch], width: int, k: int, same: bool):
-        table = pa.Table.from_batches(parts).combine_chunks()
-        self.k, self.same, self.width = k, same, width
+    def __init__(self, table: pa.Table, width: int, k: int, same: bool):
+        self.same, self.width = same, width
         self.ids, self.labels = (table.column(c).to_numpy() for c in ("id", "label"))
         x = v.matrix(table.column("vector").combine_chunks(), width)
         self.dims = np.argsort(-(x * x).sum(0), kind="stable")  # the heaviest dimensions come first
@@ -71,16 +65,16 @@ class _Anchors:
         self.keys, self.low, self.high = np.zeros(filled.shape, np.int64), np.full(filled.shape, np.inf), np.full(filled.shape, -np.inf)
         for out, name in ((self.keys, "key"), (self.low, "low"), (self.high, "high")):
             out[filled] = each.field(name).to_numpy()
-        self.score = np.full((*filled.shape, k), -np.inf)
-        self.found = np.full((*filled.shape, k), -1)
+        self.best = v.Best(filled.size, k)  # one slot per window
         self.level = np.zeros(len(x), np.int64)
 
     def floors(self, own: np.ndarray) -> np.ndarray:
         """The least score that can still enter a window of each anchor."""
-        return np.maximum(self.low[own], self.score[own, :, -1]).min(1)
+        return np.maximum(self.low, self.best.least().reshape(self.low.shape))[own].min(1)
 
-    def add(self, ids: np.ndarray, labels: np.ndarray, x: np.ndarray) -> None:
-        x = x[:, self.dims]
+    def add(self, rows: pa.RecordBatch) -> None:
+        ids, labels = (rows.column(c).to_numpy() for c in ("id", "label"))
+        x = v.matrix(rows.column("vector"), self.width)[:, self.dims]
         tails = _tails(x)
         for at in range(0, len(self.ids), ANCHORS):
             own = np.arange(at, min(at + ANCHORS, len(self.ids)))
@@ -119,79 +113,24 @@ class _Anchors:
         return a[real], order[row[real]], score[real]
 
     def _keep(self, a: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
-        """Merge rows into the windows that their scores fit; of equal ids the best score counts."""
-        n, windows = self.low.shape
-        slots, new_ids, new_scores = [], [], []
+        """Offer rows to the windows that their scores fit."""
+        windows, least = self.low.shape[1], self.best.least()
         for j in range(windows):
-            fits = (score >= self.low[a, j]) & (score <= self.high[a, j]) & (score >= self.score[a, j, -1])
-            slots.append(a[fits] * windows + j)
-            new_ids.append(ids[fits])
-            new_scores.append(score[fits])
-        slot = np.concatenate(slots)
-        if not len(slot):
-            return
-        touched = np.unique(slot)
-        best, found = self.score.reshape(n * windows, self.k), self.found.reshape(n * windows, self.k)
-        slot = np.r_[slot, np.repeat(touched, self.k)]
-        ids = np.r_[np.concatenate(new_ids), found[touched].ravel()]
-        score = np.r_[np.concatenate(new_scores), best[touched].ravel()]
-        order = np.lexsort((-score, ids, slot))
-        slot, ids, score = slot[order], ids[order], score[order]
-        once = np.r_[True, (slot[1:] != slot[:-1]) | (ids[1:] != ids[:-1])] & (score > -np.inf)
-        slot, ids, score = slot[once], ids[once], score[once]
-        order = np.lexsort((ids, -score, slot))
-        slot, ids, score = slot[order], ids[order], score[order]
-        starts, sizes = group_bounds(slot)
-        place = np.arange(len(slot)) - np.repeat(starts, sizes)
-        top = place < self.k
-        best[slot[top], place[top]] = score[top]
-        found[slot[top], place[top]] = ids[top]
+            slot = a * windows + j
+            fits = (score >= self.low[a, j]) & (score <= self.high[a, j]) & (score >= least[slot])
+            self.best.offer(slot[fits], ids[fits], score[fits])
 
     def result(self) -> pa.RecordBatch:
-        a, j, place = np.nonzero(self.score > -np.inf)
-        columns = (self.ids[a], self.keys[a, j], self.found[a, j, place], self.score[a, j, place].astype(np.int64))
+        slot, place = np.nonzero(self.best.score > -np.inf)
+        a, j = np.divmod(slot, self.low.shape[1])
+        columns = (self.ids[a], self.keys[a, j], self.best.found[slot, place], self.best.score[slot, place].astype(np.int64))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor_id", "key", "id", "score"])
 
 
 def _best_in_windows(rows: DataFrame, anchors: DataFrame, by: Column, width: int, k: int, same: bool) -> DataFrame:
     """The ``k`` best rows of each window of each anchor; both sides meet only where ``by`` is equal."""
-    held = max(ANCHORS, HELD // width)
-    rows, anchors = rows.withColumn("by", by), anchors.withColumn("by", by)
-    sizes = rows.groupBy("by").agg(F.count("*").alias("rows")).join(anchors.groupBy("by").agg(F.count("*").alias("anchors")), "by")
-    groups = F.ceil(F.col("anchors") / held)
-    sizes = sizes.select("by", groups.alias("groups"), F.least(groups * SPREAD, F.ceil(F.col("rows") / LEAST_ROWS)).alias("shares"))
-
-    def dealt(side: DataFrame, own: str, other: str, is_row: bool) -> DataFrame:
-        """One copy of each record for every part of the other side."""
-        at = F.pmod(F.xxhash64("id"), F.col(own)).alias(own)
-        met = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
-        windows = F.lit(None).cast(_WINDOWS).alias("windows") if is_row else F.col("windows")
-        side = side.join(sizes, "by").select("by", at, met, F.lit(is_row).alias("is_row"), "id", "label", "vector", windows)
-        return side.select(F.xxhash64("by", "groups", "shares").alias("cell"), "is_row", "id", "label", "vector", "windows")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, waiting, state = None, [], None
-        for batch in batches:
-            keys = batch.column("cell").to_numpy() * 2 + batch.column("is_row").to_numpy(zero_copy_only=False)
-            for start, size in zip(*group_bounds(keys), strict=True):
-                part = batch.slice(start, size)
-                if part.column("cell")[0].as_py() != cell:
-                    if state:
-                        yield state.result()
-                    cell, waiting, state = part.column("cell")[0].as_py(), [], None
-                if not part.column("is_row")[0].as_py():
-                    waiting.append(part)
-                    continue
-                if waiting and not state:
-                    state = _Anchors(waiting, width, k, same)
-                for at in range(0, size if state else 0, ROWS):
-                    some = part.slice(at, ROWS)
-                    state.add(some.column("id").to_numpy(), some.column("label").to_numpy(), v.matrix(some.column("vector"), width))
-        if state:
-            yield state.result()
-
-    met = dealt(anchors, "groups", "shares", False).union(dealt(rows, "shares", "groups", True).select("cell", "is_row", "id", "label", "vector", "windows"))
-    found = met.repartition("cell").sortWithinPartitions("cell", "is_row").mapInArrow(search, _FOUND)
+    rows, anchors = rows.withColumn("group", by), anchors.withColumn("group", by)
+    found = meet(rows, anchors, max(ANCHORS, HELD // width), lambda table: _Anchors(table, width, k, same), _FOUND)
     best = Window.partitionBy("anchor_id", "key").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 

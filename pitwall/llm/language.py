@@ -12,16 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm import words as w
 from pitwall.sources.sinks import materialized
 from pitwall.sources.tables import read_table
 
-#: Documents that the model is fitted on at most, chosen by a hash of their ids.
-FIT_ROWS = 20_000
-#: Most frequent words, and n-grams of each length, that the model keeps.
+#: Documents of each language that the model is fitted on at most, chosen by a hash of their ids.
+FIT_ROWS = 5_000
+#: Most frequent words, and n-grams of each length, that the model keeps for each language.
 WORDS, GRAMS = 50_000, 20_000
 GRAM_LENGTHS = (4, 3, 2, 1)
 #: Of a text without a letter.
@@ -73,42 +73,53 @@ def _counts(languages: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in w.slices(batch, "text")):
             data, starts, ends, hashes, offsets = _words(part.column("text"))
-            own = np.array([languages.index(x) for x in part.column("lang").to_pylist()])[w.owners(offsets)]
-            words, first, at = np.unique(hashes, return_index=True, return_inverse=True)
-            uses = np.stack([np.bincount(at[own == i], minlength=len(words)) for i in range(len(languages))])
-            found = [(0, words, np.arange(len(words)))]
-            found += [(length, *_grams(data, starts[first], ends[first], length)) for length in GRAM_LENGTHS]
-            for length, keys, word in found:
-                keys, at = np.unique(keys, return_inverse=True)
-                counts = [np.bincount(at, n[word], len(keys)).astype(np.int64) for n in uses]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), length)), pa.array(keys.view(np.int64)), *map(pa.array, counts)],
-                    ["length", "key", *(f"n{i}" for i in range(len(languages)))],
-                )
+            place = {language: i for i, language in enumerate(languages)}
+            own = np.array([place[x] for x in part.column("lang").to_pylist()], np.int64)[w.owners(offsets)]
+            for i in np.unique(own):
+                mine = np.flatnonzero(own == i)
+                words, first, uses = np.unique(hashes[mine], return_index=True, return_counts=True)
+                first = mine[first]
+                found = [(0, words, np.arange(len(words)))]
+                found += [(length, *_grams(data, starts[first], ends[first], length)) for length in GRAM_LENGTHS]
+                for length, keys, word in found:
+                    keys, at = np.unique(keys, return_inverse=True)
+                    n = np.bincount(at, uses[word], len(keys)).astype(np.int64)
+                    columns = (np.full(len(keys), length), keys.view(np.int64), np.full(len(keys), i), n)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["length", "key", "language", "n"])
 
     return run
 
 
 def fit_language(docs: DataFrame, rows: int = FIT_ROWS) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``rows`` documents; rows without an id or a language are left out."""
+    """Learn from ``text`` and ``lang`` of at most ``rows`` documents of each language.
+
+    Rows without an id, a text or a language are left out, and an id that repeats within a language
+    counts as one document of the bound. A rare language keeps its own words and n-grams, however frequent those of others are.
+    """
     docs = docs.where("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang", "text")
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
-    docs = docs.join(F.broadcast(chosen), "doc_id")  # at most ``rows`` ids
+    drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = docs.select("doc_id", "lang", drawn.alias("drawn")).where(F.col("drawn") <= rows).select("doc_id", "lang").distinct()
+    docs = docs.join(F.broadcast(chosen), ["doc_id", "lang"])  # at most ``rows`` ids a language
     languages = sorted(r.lang for r in docs.select("lang").distinct().collect())
-    n = len(languages)
-    if not n:
+    if not languages:
         return LanguageModel([], {})
-    columns = [f"n{i}" for i in range(n)]
-    counts = docs.mapInArrow(_counts(languages), ", ".join(f"{c} long" for c in ("length", "key", *columns)))
-    counts = materialized(counts.groupBy("length", "key").agg(*[F.sum(c).alias(c) for c in columns]), "language")
+    counts = docs.mapInArrow(_counts(languages), "length long, key long, language long, n long")
+    counts = materialized(counts.groupBy("length", "key", "language").agg(F.sum("n").alias("n")), "language")
+    rank = F.row_number().over(Window.partitionBy("length", "language").orderBy(F.desc("n"), "key"))
+    frequent = F.col("rank") <= F.when(F.col("length") == 0, WORDS).otherwise(GRAMS)
+    kept = counts.withColumn("rank", rank).where(frequent).select("length", "key").distinct()
+    totals = np.zeros((max(GRAM_LENGTHS) + 1, len(languages)))
+    for r in counts.groupBy("length", "language").agg(F.sum("n").alias("n")).collect():
+        totals[r.length, r.language] = r.n
+    found = counts.join(kept, ["length", "key"]).toArrow()  # bounded by the words and n-grams that each language keeps
+    lengths, keys, own, n = (found.column(c).to_numpy() for c in ("length", "key", "language", "n"))
     tables = {}
     for length in (0, *GRAM_LENGTHS):
-        total = sum(map(F.col, columns))
-        kept = counts.where(F.col("length") == length).orderBy(total.desc(), "key").limit(GRAMS if length else WORDS).toArrow()
-        keys = kept.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        seen = np.stack([kept.column(c).to_numpy() for c in columns], 1)[order] + 0.5
-        tables[length] = Table(keys[order], np.log(seen / seen.sum(0)))
+        mine = lengths == length
+        known, at = np.unique(keys[mine].view(np.uint64), return_inverse=True)
+        share = np.zeros((len(known), len(languages)))
+        share[at, own[mine]] = n[mine] / totals[length, own[mine]]
+        tables[length] = Table(known, np.log(share + 0.5 / max(totals[length].max(), 1)))  # unseen is as unlikely in a rare language as in a large one
     return LanguageModel(languages, tables)
 
 

@@ -16,7 +16,9 @@ pair of blocks is a group of its own: tasks stay small and no pair is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +33,27 @@ from pitwall.sources.tables import read_table
 
 #: Coordinates of a signature, each kept as one byte.
 COORDINATES = 64
-#: Coordinates under which a class is posted. A pair with similarity 0.8 shares none of them once in 200 million times.
-POSTED = 12
-#: Coordinates in which candidates agree. A pair with similarity 0.8 agrees in fewer once in 10 million times.
-AGREEING = 32
+#: Share of true pairs that may share no list, and share that may agree in too few coordinates.
+LOST = 5e-9, 5e-8
 #: Classes of a list, and shingles of a candidate group, that one block holds.
 LIST_BLOCK, SET_BLOCK = 2048, 250_000
 
 
+def coordinates_needed(percent: int) -> tuple[int, int]:
+    """Coordinates under which a class is posted, and in which candidates must agree, for pairs from ``percent`` similarity on.
+
+    Each coordinate of a pair agrees with the probability of its similarity. For 80
+    per cent these are 12 and 32 of 64 coordinates.
+    """
+    p = min(max(percent, 1), 99) / 100
+    posted = min(COORDINATES, math.ceil(math.log(LOST[0]) / math.log(1 - p)))
+    fewer, agreeing = 0.0, 0
+    while fewer <= LOST[1]:
+        fewer += math.comb(COORDINATES, agreeing) * p**agreeing * (1 - p) ** (COORDINATES - agreeing)
+        agreeing += 1
+    return posted, agreeing - 1
+
+
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, sorted, and the offsets of the texts among them.
 
@@ -65,7 +80,7 @@ def set_ids(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return w.mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def _signatures(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _signatures(length: int, shared: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     salts = w.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,14 +91,14 @@ def _signatures(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             for i, salt in enumerate(salts if len(full) else ()):
                 least[full, i] = np.minimum.reduceat((shingles ^ salt) * (salt | np.uint64(1)), offsets[full])
             least = w.mix(least + salts)
-            posted = pa.array(least[:, :POSTED].ravel().view(np.int64))
+            posted = pa.array(least[:, :shared].ravel().view(np.int64))
             signature = (least >> np.uint64(56)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
                     pa.array(np.diff(offsets)),
                     pa.array(set_ids(shingles, offsets)),
-                    pa.ListArray.from_arrays(np.arange(0, posted.__len__() + 1, POSTED, dtype=np.int32), posted),
+                    pa.ListArray.from_arrays(np.arange(0, len(posted) + 1, shared, dtype=np.int32), posted),
                     pa.array([x.tobytes() for x in signature], pa.binary()),
                 ],
                 ["doc_id", "n_shingles", "set_id", "posted", "signature"],
@@ -116,18 +131,18 @@ def _edges(ids: np.ndarray, links: list[tuple[int, np.ndarray]]) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between classes of one list whose signatures agree often enough."""
+def _candidates(batches: Iterator[pa.RecordBatch], agreeing: int) -> Iterator[pa.RecordBatch]:
+    """Links between classes of one list whose signatures agree in at least ``agreeing`` coordinates."""
     for table in whole_groups(batches, "part"):
         ids = column(table, "set_id").to_numpy()
         signatures = w.text_bytes(column(table, "signature"))[0].reshape(-1, COORDINATES)
         starts, sizes = group_bounds(column(table, "part").to_numpy())
         first = starts[sizes == 2]
-        agree = (signatures[first] == signatures[first + 1]).sum(1) >= AGREEING
+        agree = (signatures[first] == signatures[first + 1]).sum(1) >= agreeing
         yield _edges(ids, [(i, np.array([i + 1])) for i in first[agree]])
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
             own = signatures[start : start + size]
-            found = merged(size, lambda i, rest, own=own: (own[rest] == own[i]).sum(1) >= AGREEING)
+            found = merged(size, lambda i, rest, own=own: (own[rest] == own[i]).sum(1) >= agreeing)
             yield _edges(ids[start : start + size], found)
 
 
@@ -178,9 +193,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     links) and ``kept`` (whether that is the row's own id). A document without
     words is linked with nothing. A row without an id gives no id to its group.
     """
+    shared, agreeing = coordinates_needed(percent)
     rows = materialized(
         docs.select("doc_id", "text").mapInArrow(
-            _signatures(length),
+            _signatures(length, shared),
             "doc_id long, n_shingles long, set_id long, posted array<long>, signature binary",
         ),
         "near_duplicates",
@@ -200,7 +216,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     lists = posted.groupBy("list").agg(F.count("*").alias("n")).where("n > 1")
     postings = posted.join(lists, "list").join(classes.select("set_id", "signature"), "set_id")
     postings = _in_blocks(postings, "list", F.ceil(F.col("n") / LIST_BLOCK)).select("part", "set_id", "signature")
-    near = components(grouped(postings, "part").mapInArrow(_candidates, "a long, b long"))
+    near = components(grouped(postings, "part").mapInArrow(partial(_candidates, agreeing=agreeing), "a long, b long"))
 
     near = near.union(near.select("component", "component").distinct())
     members = near.join(classes.select(F.col("set_id").alias("node"), "first_id", "n_shingles"), "node")

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -113,18 +112,19 @@ def _window_sightings(batches: Batches) -> Batches:
         yield _sightings(hashes[near], part.column("doc_id").to_numpy()[text[near]], both=False)
 
 
-def _joined(text: str | None, gone: np.ndarray) -> bytes:
-    """The words of a text that are not gone, joined by single spaces."""
-    found = (text or "").encode().split()
-    return b" ".join(compress(found, ~gone) if gone.any() else found)
-
-
 def _digest(text: str | None, gone: np.ndarray) -> str:
-    return hashlib.sha256(_joined(text, gone)).hexdigest()
+    return hashlib.sha256(w.kept_words(text, gone)).hexdigest()
 
 
 def _text(text: str | None, gone: np.ndarray) -> str | None:
-    return _joined(text, gone).decode() if gone.any() else text
+    """The text without the passages that are gone; what stands around them stays as it is, line breaks included."""
+    if not gone.any():
+        return text
+    data = np.frombuffer(text.encode(), np.uint8)
+    starts, ends = w.word_edges(data, np.array([0, len(data)]), w.SPACED)
+    edges = np.flatnonzero(np.diff(np.r_[False, gone, False].astype(np.int8)))
+    cuts = np.stack([starts[edges[::2]], ends[edges[1::2] - 1]], 1).ravel()
+    return b"".join(x.tobytes() for x in np.split(data, cuts)[::2]).decode()
 
 
 def _without_repeats(write: Callable[[str | None, np.ndarray], str | None]) -> Callable[[Batches], Batches]:
@@ -158,9 +158,9 @@ def remove_repeats(docs: DataFrame, digest: bool = False, carry: tuple[str, ...]
     whatever white space separates. Needs ``doc_id`` and ``text``; rows without
     an id are left out. Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept``
     and ``carried``, a struct of the columns named in
-    ``carry``. Other columns are ignored. ``kept`` is the text itself where nothing
-    goes, else the words left, joined by single spaces; with ``digest`` it is the
-    SHA-256 of the joined words in either case. Rows that repeat an id do not
+    ``carry``. Other columns are ignored. ``kept`` is the text without the words that go
+    and the white space between them; with ``digest`` it is the SHA-256 of the words
+    left, joined by single spaces. Rows that repeat an id do not
     count as earlier than each other.
     """
     carried = F.struct(F.lit(True).alias("_"), *carry).alias("carried")

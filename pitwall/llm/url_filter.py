@@ -59,9 +59,9 @@ def _bit(url: str, word: int) -> Column:
 
 
 def bloom_blocks(listed: DataFrame, blocks: int) -> DataFrame:
-    """The filter: for each block that is not empty its words ``w0``, ``w1``, ..."""
-    words = [F.bit_or(_bit("url", i)).alias(f"w{i}") for i in range(BLOCK_WORDS)]
-    return listed.groupBy(_block("url", blocks).alias("block")).agg(*words)
+    """The filter: each ``block`` that is not empty, with its ``words``."""
+    words = F.array(*[F.bit_or(_bit("url", i)) for i in range(BLOCK_WORDS)])
+    return listed.groupBy(_block("url", blocks).alias("block")).agg(words.alias("words"))
 
 
 def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -71,27 +71,29 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule]) -> D
     of several the longest decides. Where no rule fits, a URL is blocked if its
     canonical form is among those of ``listed`` (column ``url``). Adds ``host``,
     ``path``, ``rule`` (null if none fits) and ``verdict``; columns of these names
-    are replaced, all others stay. A null URL fits no rule and no list entry.
+    are replaced, all others stay, whatever their names. Rows that repeat are judged
+    alike. A null URL fits no rule and no list entry.
     """
-    pages = pages.withColumns({"host": url_part("url", 1), "path": url_part("url", 2)})
+    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    page = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page")  # so that helper columns clash with none of its own
+    pages = pages.select(page, "url").withColumns({"host": url_part("url", 1), "path": url_part("url", 2)})
     rule = F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: (len(r.host + r.path), r.host)):
         fits = (F.col("host") == r.host) | F.col("host").endswith("." + r.host)
         rule = F.when(fits & F.col("path").startswith(r.path), r.host + r.path).otherwise(rule)
-    verdicts = F.create_map(*[F.lit(x) for r in rules for x in (r.host + r.path, r.verdict)]) if rules else F.lit(None)
-    pages = pages.withColumn("rule", rule)
-    ruled = pages.where("rule is not null").withColumn("verdict", F.element_at(verdicts, F.col("rule")) if rules else F.lit("allow"))
+    ruled = F.lit("allow")
+    for r in rules:
+        ruled = F.when(F.col("rule") == r.host + r.path, r.verdict).otherwise(ruled)
 
     listed = listed.where("url is not null").select(canonical_url("url").alias("url")).distinct()
     blocks = 1 + listed.count() * BITS_PER_URL // (64 * BLOCK_WORDS)
-    bloom = bloom_blocks(listed, blocks).withColumnRenamed("block", "_block")
-    open_ = pages.where("rule is null").withColumn("_url", canonical_url("url"))
-    open_ = open_.withColumn("_block", _block("_url", blocks)).join(bloom, "_block", "left")
-    possible = F.lit(True)
+    open_url = F.when(rule.isNull(), canonical_url("url"))  # null where a rule decides
+    pages = pages.withColumn("rule", rule).withColumn("url", open_url).withColumn("block", _block("url", blocks))
+    pages = pages.join(bloom_blocks(listed, blocks), "block", "left")
+    possible = F.col("url").isNotNull()
     for i in range(BLOCK_WORDS):
-        possible = possible & (F.col(f"w{i}").bitwiseAND(_bit("_url", i)) != 0)
-    possible = F.coalesce(possible & F.col("url").isNotNull(), F.lit(False))
-    hits = open_.where(possible).join(listed.select(F.col("url").alias("_url"), F.lit("block").alias("verdict")), "_url", "left")
-    hits = hits.withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
-    clear = open_.where(~possible).withColumn("verdict", F.lit("allow"))
-    return ruled.unionByName(hits.select(*ruled.columns)).unionByName(clear.select(*ruled.columns))
+        possible = possible & (F.col("words")[i].bitwiseAND(_bit("url", i)) != 0)
+    possible = F.coalesce(possible, F.lit(False))
+    out = ["page.*", "host", "path", "rule"]
+    hits = pages.where(possible).join(listed.withColumn("listed", F.lit("block")), "url", "left")
+    return hits.select(*out, F.coalesce("listed", F.lit("allow")).alias("verdict")).union(pages.where(~possible).select(*out, ruled.alias("verdict")))

@@ -1,9 +1,14 @@
 """Exact top-k inner products by a Voronoi join.
 
-Pivots cut the space into cells. Summaries of the cells (rows, radius) bound the
-scores between every group of queries and every cell, so a cell only meets the
-groups for which it may hold one of the best. Vectors travel in packed blocks,
-and each pair of blocks is one matrix product.
+Pivots cut the space into cells, and every vector belongs to its nearest pivot.
+
+1. Each query first meets the vectors of its own cell. The k-th score there is a
+   floor: nothing below it can be a result.
+2. The summary of a cell (its pivot ``c`` and radius ``r``) bounds the score of all of
+   its vectors for a query ``q`` by ``q.c + |q| r``. Only queries whose floor is not above
+   that bound are sent to the cell.
+
+A cell with many vectors or many queries is split over several tasks.
 """
 
 from __future__ import annotations
@@ -15,114 +20,106 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm import vectors as v
+from pitwall.llm.grid import meet
 from pitwall.sources.sinks import materialized
 from pitwall.sources.tables import read_table
 
-#: Cells of the space, and vectors of one block.
-PIVOTS, BLOCK = 16, 2048
+#: Vectors of a cell on average, and the number of cells at least and at most (the pivots travel to every task).
+CELL, LEAST_CELLS, MOST_CELLS = 4096, 8, 1024
+#: Components of all queries that a task holds at once, and queries that are compared with rows at once.
+HELD, QUERIES = 1 << 20, 256
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """One row per vector, shorter ones filled up with zeros."""
-    sizes = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), width))
-    out[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
-    return out
+class _Queries:
+    """Queries of one task with the best vectors found so far."""
 
+    def __init__(self, table: pa.Table, width: int, k: int):
+        self.width, self.ids, self.floor = width, table.column("id").to_numpy(), table.column("floor").to_numpy()
+        self.x = v.matrix(table.column("vector").combine_chunks(), width)
+        self.best = v.Best(len(self.ids), k)
 
-def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum((x * x).sum(1)[:, None] - 2 * x @ pivots.T + (pivots * pivots).sum(1), 0))
+    def add(self, rows: pa.RecordBatch) -> None:
+        ids, x = rows.column("id").to_numpy(), v.matrix(rows.column("vector"), self.width)
+        for at in range(0, len(self.ids), QUERIES):
+            score = self.x[at : at + QUERIES] @ x.T
+            least = np.maximum(self.floor, self.best.least())[at : at + QUERIES]
+            q, row = np.nonzero((score >= least[:, None]) & (ids != self.ids[at : at + QUERIES, None]))
+            self.best.offer(q + at, ids[row], score[q, row])
 
+    def result(self) -> pa.RecordBatch:
+        q, place = np.nonzero(self.best.score > -np.inf)
+        columns = (self.ids[q], self.best.found[q, place], self.best.score[q, place].astype(np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
-def _packed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Blocks of vectors of one cell each, with their largest distance from the pivot."""
+
+def _in_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add ``group``, the number of the nearest pivot, and ``far``, the distance from it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, ids = _matrix(batch.column("vector"), pivots.shape[1]), batch.column("id").to_numpy()
-            far = _distances(x, pivots)
-            cells = far.argmin(1)
-            rows = []
-            for cell in np.unique(cells):
-                own = np.flatnonzero(cells == cell)
-                for at in np.array_split(own, -(-len(own) // BLOCK)):
-                    rows.append((int(cell), len(at), float(far[at, cell].max()), ids[at].tobytes(), x[at].tobytes()))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["cell", "n", "radius", "ids", "x"])
-
-    return materialized(vectors.mapInArrow(run, "cell long, n long, radius double, ids binary, x binary"), "vector_search")
-
-
-def _needed(queries: dict[int, float], cells: dict[int, tuple[int, float]], pivots: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """Pairs of query group and cell that may hold one of the k best of some query.
-
-    With q = p + a and x = c + b, where a and b are at most as long as the radii,
-    q.x differs from p.c by at most |p||b| + |a||c| + |a||b|.
-    """
-    norm, pairs = np.sqrt((pivots * pivots).sum(1)), []
-    for group, wide in queries.items():
-        middle = {c: pivots[group] @ pivots[c] for c in cells}
-        slack = {c: norm[group] * r + wide * norm[c] + wide * r + 1e-6 for c, (_, r) in cells.items()}
-        enough, floor = 0, -np.inf
-        for c in sorted(cells, key=lambda c: slack[c] - middle[c]):
-            enough += cells[c][0]
-            if enough > k:  # one of them may be the query itself
-                floor = middle[c] - slack[c]
-                break
-        pairs += [(group, c) for c in cells if middle[c] + slack[c] >= floor]
-    return pairs
+            x = v.matrix(batch.column("vector"), pivots.shape[1])
+            far = (x * x).sum(1)[:, None] - 2 * x @ pivots.T + (pivots * pivots).sum(1)
+            cell = far.argmin(1)
+            far = np.sqrt(np.maximum(far[np.arange(len(x)), cell], 0))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), pa.array(cell), pa.array(far)], ["id", "vector", "group", "far"])
+
+    return vectors.mapInArrow(run, "id long, vector array<double>, group long, far double")
+
+
+def _other_cells(queries: DataFrame, pivots: np.ndarray, cells: np.ndarray, radius: np.ndarray) -> DataFrame:
+    """One copy of each query for every cell but its own that may hold a vector at or above its floor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = v.matrix(batch.column("vector"), pivots.shape[1])
+            most = x @ pivots[cells].T + np.sqrt((x * x).sum(1))[:, None] * radius
+            most = most + 1e-9 * np.abs(most) + 1e-6
+            q, cell = np.nonzero((most >= batch.column("floor").to_numpy()[:, None]) & (batch.column("group").to_numpy()[:, None] != cells))
+            kept = batch.select(["id", "vector", "floor"]).take(pa.array(q))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(cells[cell])], ["id", "vector", "floor", "group"])
+
+    return queries.select("id", "vector", "floor", "group").mapInArrow(run, "id long, vector array<double>, floor double, group long")
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, by ``rank`` from 1.
 
-    Both inputs have ``id`` (long) and ``vector`` (an array of whole numbers, below
-    2**20 each); rows with a null id or vector are left out, and a shorter vector
-    counts as filled up with zeros. A vector is no result of a query with its own
-    id; equal scores go to the smaller id. Returns ``query_id``, ``rank``,
-    ``vec_id`` and ``score``.
+    Both inputs have ``id`` (long) and ``vector`` (an array of whole numbers; scores are
+    exact below 2**53); rows with a null id or vector are left out, and a shorter
+    vector counts as filled up with zeros. A vector is no result of a query with its own
+    id; equal scores go to the smaller id. Rows that repeat an id count once, with their
+    best score; of queries that repeat an id the one with the smallest vector counts.
+    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
     """
-    spark = vectors.sparkSession
     vectors, queries = (
         d.select("id", F.col("vector").cast("array<double>").alias("vector")).where("id is not null and vector is not null")
         for d in (vectors, queries)
     )
-    width = max(d.agg(F.max(F.size("vector"))).first()[0] or 1 for d in (vectors, queries))
-    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toArrow().column("vector").combine_chunks()
-    pivots = _matrix(chosen, width) if len(chosen) else np.zeros((1, width))
-    data, asked = _packed(vectors, pivots), _packed(queries, pivots)
-    cells = {r.cell: (r.n, r.radius) for r in data.groupBy("cell").agg(F.sum("n").alias("n"), F.max("radius").alias("radius")).collect()}
-    groups = {r.cell: r.radius for r in asked.groupBy("cell").agg(F.max("radius").alias("radius")).collect()}
-    pairs = spark.createDataFrame(_needed(groups, cells, pivots, k), "asked long, cell long")
-
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in pa.Table.from_batches([batch]).to_batches(max_chunksize=1)):
-            value = {name: row.column(name)[0].as_py() for name in row.schema.names}
-            ids, own = np.frombuffer(value["ids"], np.int64), np.frombuffer(value["asked_ids"], np.int64)
-            order = np.argsort(ids, kind="stable")
-            ids, x = ids[order], np.frombuffer(value["x"]).reshape(-1, width)[order]
-            scores = (np.frombuffer(value["asked_x"]).reshape(-1, width) @ x.T).astype(np.int64)
-            keys = scores * BLOCK + np.arange(len(ids))[::-1]  # of equal scores the smaller id is higher
-            keys[own[:, None] == ids] = np.iinfo(np.int64).min
-            top = np.argpartition(-keys, min(k, len(ids)) - 1, axis=1)[:, :k]
-            q = np.repeat(np.arange(len(own)), top.shape[1])
-            top = top.ravel()
-            real = own[q] != ids[top]
-            q, top = q[real], top[real]
-            yield pa.RecordBatch.from_arrays([pa.array(own[q]), pa.array(ids[top]), pa.array(scores[q, top])], ["query_id", "vec_id", "score"])
-
-    asked = asked.select(F.col("cell").alias("asked"), F.col("ids").alias("asked_ids"), F.col("x").alias("asked_x"))
-    found = asked.join(pairs, "asked").join(data.select("cell", "ids", "x"), "cell").drop("cell", "asked")
-    found = found.repartition(F.xxhash64("ids", "asked_ids")).mapInArrow(best, "query_id long, vec_id long, score long")
-    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    width = v.width(vectors, queries)
+    number = min(MOST_CELLS, max(LEAST_CELLS, vectors.count() // CELL))
+    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(number).toArrow().column("vector").combine_chunks()
+    pivots = v.matrix(chosen, width) if len(chosen) else np.zeros((1, width))
+
+    rows = materialized(_in_cells(vectors, pivots), "vector_search")
+    asked = materialized(_in_cells(queries.groupBy("id").agg(F.min("vector").alias("vector")), pivots), "vector_search")
+    held, found = max(QUERIES, HELD // width), "query_id long, vec_id long, score long"
+    first = asked.select("id", "vector", "group", F.lit(float("-inf")).alias("floor"))
+    near = materialized(meet(rows.drop("far"), first, held, lambda table: _Queries(table, width, k), found), "vector_search")
+
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    floors = near.withColumn("place", place).where(F.col("place") == k).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("floor"))
+    asked = asked.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
+    cells = rows.groupBy("group").agg(F.max("far")).toArrow()  # one row per pivot
+    others = _other_cells(asked, pivots, *(c.to_numpy() for c in cells.columns))
+    far = meet(rows.drop("far"), others, held, lambda table: _Queries(table, width, k), found)
+
+    every = near.union(far).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return every.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark, data_dir: str) -> DataFrame:
     """For every twentieth embedding the 20 others with the highest product, components in 64ths."""
-    vectors = read_table(spark, data_dir, "embeddings")
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
-    vectors = vectors.where(usable).select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").where(v.usable("embedding"))
+    vectors = vectors.select(F.col("vec_id").alias("id"), v.in_parts("embedding", 64).alias("vector"))
     return top_products(vectors, vectors.where("id % 20 = 0"))

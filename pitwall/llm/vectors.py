@@ -29,3 +29,32 @@ def matrix(vectors: pa.Array, width: int) -> np.ndarray:
     out = np.zeros((len(vectors), width))
     out[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
     return out
+
+
+class Best:
+    """The ``k`` rows with the highest scores for each of ``n`` slots; equal scores go to the smaller id."""
+
+    def __init__(self, n: int, k: int):
+        self.score = np.full((n, k), -np.inf)
+        self.found = np.full((n, k), -1)
+
+    def least(self) -> np.ndarray:
+        """The score from which on a row may enter each slot."""
+        return self.score[:, -1]
+
+    def offer(self, slot: np.ndarray, ids: np.ndarray, score: np.ndarray) -> None:
+        """Take rows into slots; of rows with one id the best score counts."""
+        k, touched = self.score.shape[1], np.unique(slot)
+        slot = np.r_[slot, np.repeat(touched, k)]
+        ids = np.r_[ids, self.found[touched].ravel()]
+        score = np.r_[score, self.score[touched].ravel()]
+        order = np.lexsort((-score, ids, slot))
+        slot, ids, score = slot[order], ids[order], score[order]
+        once = np.r_[True, (slot[1:] != slot[:-1]) | (ids[1:] != ids[:-1])][: len(slot)] & (score > -np.inf)
+        slot, ids, score = slot[once], ids[once], score[once]
+        order = np.lexsort((ids, -score, slot))
+        slot, ids, score = slot[order], ids[order], score[order]
+        place = np.arange(len(slot)) - np.searchsorted(slot, slot)
+        top = place < k
+        self.score[slot[top], place[top]] = score[top]
+        self.found[slot[top], place[top]] = ids[top]

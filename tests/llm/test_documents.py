@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm import archives, contamination, language, mixing, near_duplicates, repeated_passages, text_quality, toxicity
+from pitwall.llm import archives, contamination, grid, language, mixing, near_duplicates, repeated_passages, text_quality, toxicity
 from pitwall.llm import url_filter, vector_search
 from pitwall.llm.components import components
 
@@ -76,6 +77,15 @@ def test_repeated_passages_equal_window_search(docs):
     assert {(r.doc_id, r.kept, r.carried.source) for r in carried.collect()} <= original
 
 
+def test_text_around_a_repeat_stays(spark):
+    """Line breaks and indentation outside the repeated passage, character by character."""
+    passage = " ".join(f"word{i}" for i in range(13))
+    text = f"def f(x):\n    # {passage}\n\treturn é\n\n{passage.replace(' ', chr(10))} end\n"
+    docs = spark.createDataFrame([(1, passage), (2, text), (3, f" {passage}\n"), (4, " a\n\n b ")], "doc_id long, text string")
+    got = {r.doc_id: r.kept for r in repeated_passages.remove_repeats(docs).collect()}
+    assert got == {1: passage, 2: "def f(x):\n    # \n\treturn é\n\n end\n", 3: " \n", 4: " a\n\n b "}
+
+
 def test_contamination_equals_window_search(spark, docs):
     found = texts(docs)
     passage = " ".join(max(found.values(), key=len).decode().split()[100:125])
@@ -119,14 +129,31 @@ def test_components_of_a_long_chain(spark):
 
 
 def test_archives_round_trip(spark, tmp_path):
-    html = ["<p>a</p>\r\n\r\nWARC/1.1\r\n", "é", None, "", "é", "<p>a</p>\r\n\r\nWARC/1.1\r\n", "x" * 100_000]
-    pages = spark.createDataFrame([(i, None if i == 1 else f"http://h/{i}\n", h) for i, h in enumerate(html)], "page_id long, url string, html string")
-    archives.write_archives(pages, str(tmp_path / "w"))
-    got = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in archives.read_archives(spark, str(tmp_path / "w")).collect()}
-    first = {h or "": i for i, h in reversed(list(enumerate(html)))}
-    assert got == {
-        i: (len((h or "").encode()), *(("response", None) if first[h or ""] == i else ("revisit", first[h or ""]))) for i, h in enumerate(html)
-    }
+    """Payloads that look like records, copies, null and empty ones, repeated pages and pages without an id; all made up."""
+    html = ["<p>a</p>\r\n\r\nWARC/1.1\r\n", "é", None, "", "é", "<p>a</p>\r\n\r\nWARC/1.1\r\n", "x" * 100_000, "x" * 100_000]
+    rows = [(i, None if i == 1 else f"http://h/{i}\n", h, "clashes") for i, h in enumerate(html)]
+    rows += [rows[4], (None, "http://h", "é", ""), (None, None, "alone", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
+
+    def read(name: str) -> Counter:
+        found = archives.read_archives(spark, str(tmp_path / name)).collect()
+        return Counter((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in found)
+
+    def expected(least: int) -> Counter:
+        out: Counter = Counter()
+        first = {h or "": i for i, h in reversed(list(enumerate(html)))}
+        for i, _, h, _ in rows:
+            body = (h or "").encode()
+            digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+            again = i is not None and first[h or ""] < i and len(body) >= least
+            out[i, len(body), digest, "revisit" if again else "response", first[h or ""] if again else None] += 1
+        return out
+
+    for least in (0, 20):
+        archives.write_archives(pages, str(tmp_path / f"w{least}"), least_bytes=least)
+        assert read(f"w{least}") == expected(least)
+    archives.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert not read("none")
 
 
 def test_url_rules_and_list(spark):
@@ -147,14 +174,56 @@ def test_urls_without_scheme_match_the_list(spark):
     assert (got[0].host, got[0].path) == ("", "")
 
 
-def test_vector_search_equals_brute_force(spark):
-    x = np.random.default_rng(3).integers(-9, 9, (300, 5))
+def test_url_filter_keeps_other_columns(spark):
+    """Columns named like the helpers of the filter, repeated rows, a long list, and empty tables."""
+    names = ["w0", "words", "block", "_url", "page", "listed", "a.b", "verdict"]
+    rows = [(f"http://h{i % 60}.net/p", *[i % 60] * len(names)) for i in range(120)]
+    pages = spark.createDataFrame(rows, ", ".join(["url string", *(f"`{n}` int" for n in names)]))
+    listed = spark.createDataFrame([(f"h{i}.net/p/",) for i in range(0, 5000, 3)], "url string")
+    got = url_filter.filter_urls(pages, listed, [url_filter.Rule("allow", "h3.net", "/")])
+    assert got.columns == ["url", *names[:-1], "host", "path", "rule", "verdict"]
+    want = Counter((f"http://h{i}.net/p", i, "block" if i % 3 == 0 and i != 3 else "allow") for i in range(60) for _ in range(2))
+    assert Counter((r.url, r.w0, r.verdict) for r in got.collect()) == want
+    assert url_filter.filter_urls(pages.limit(0), listed, []).count() == 0
+    assert url_filter.filter_urls(pages, listed.limit(0), []).where("verdict = 'allow'").count() == 120
+
+
+def nearest_by_search(rows: list[tuple[int, list[int]]], q: int, x: list[int], k: int) -> list[tuple[int, int]]:
+    best: dict = {}
+    for i, y in rows:
+        score = sum(a * b for a, b in zip(x, y))
+        best[i] = max(score, best.get(i, score))
+    return sorted(((i, score) for i, score in best.items() if i != q), key=lambda r: (-r[1], r[0]))[:k]
+
+
+def test_vector_search_equals_brute_force(spark, monkeypatch):
+    """Ties, copies, a close cluster that holds all results of its members, repeated ids, short and null vectors; then tiny cells and tasks."""
+    rng = np.random.default_rng(3)
+    x = rng.integers(-9, 9, (400, 6))
     x[50:90] = x[50]
-    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + [(None, [1]), (999, None)], "id long, vector array<long>")
-    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vector_search.top_products(vectors, vectors.where("id < 60"), 7).collect()}
-    for q in range(60):
-        best = [i for i in np.lexsort((np.arange(300), -(x @ x[q]))) if i != q][:7]
-        assert [got[q, k + 1] for k in range(7)] == [(i, x[i] @ x[q]) for i in best]
+    x[100:150] = [90, 80, -70, 60, 50, 40] + rng.integers(-2, 2, (50, 6))
+    rows = [(i, y.tolist()) for i, y in enumerate(x)]
+    rows += [rows[7], (8, x[120].tolist()), (500, x[3][:2].tolist())]
+    vectors = spark.createDataFrame([(*r, 0) for r in [*rows, (None, [1]), (999, None)]], "id long, vector array<long>, floor int")
+    want = {q: nearest_by_search(rows, q, min(y for i, y in rows if i == q), 20) for q in range(160)}
+
+    def check() -> None:
+        got: dict = {}
+        for r in vector_search.top_products(vectors, vectors.where("id < 160"), 20).orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+        assert got == want
+
+    check()
+    for module, name, value in ((vector_search, "CELL", 20), (vector_search, "HELD", 100), (vector_search, "QUERIES", 9), (grid, "LEAST_ROWS", 8), (grid, "ROWS", 7)):
+        monkeypatch.setattr(module, name, value)
+    check()
+
+
+def test_unusable_embeddings_take_no_part(spark, tmp_path):
+    rows = [(0, [0.5, -0.01]), (1, [1.0, None]), (2, [float("nan"), 1.0]), (3, [float("inf"), 1.0]), (4, None), (5, [0.99, 0.0]), (20, [-0.001, 2.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    got = {tuple(r) for r in vector_search.nearest_embeddings(spark, str(tmp_path)).collect()}
+    assert got == {(0, 1, 5, 32 * 63), (0, 2, 20, -32 - 128), (20, 1, 5, -63), (20, 2, 0, -32 - 128)}
 
 
 def test_models_on_held_out_documents(spark, sf001):
@@ -170,6 +239,23 @@ def test_models_on_held_out_documents(spark, sf001):
     assert toxic and len(toxic & clean) < 0.02 * len(clean)
 
 
+def test_rare_language_is_learnt(spark, monkeypatch):
+    """Invented languages: four texts of one among 3,000 of another, with bounds that the large one exceeds."""
+    rng = random.Random(2)
+    large, small = ([f"{a}{b}{c}" for a in x for b in "aeiou" for c in x] for x in ("bdgklm", "pqrstvz"))
+    rows = [(i, " ".join(rng.choices(large, k=20)), "xx") for i in range(3000)] + [(5000 + i, " ".join(rng.choices(small, k=20)), "yy") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for name, value in {"WORDS": 100, "GRAMS": 60}.items():
+        monkeypatch.setattr(language, name, value)
+    model = language.fit_language(docs, rows=50)
+    seen = spark.createDataFrame(
+        [(" ".join(rng.choices(x, k=12)), lang) for x, lang in ((large, "xx"), (small, "yy")) for _ in range(20)]
+        + [(None, "und"), ("", "und"), ("12 + 3", "und"), (" ".join(rng.choices(small, k=50_000)), "yy")],
+        "text string, want string",
+    )
+    assert {r.s.lang == r.want for r in seen.select("want", language.language_of("text", model).alias("s")).collect()} == {True}
+
+
 def test_rare_words_tell_toxic_documents(spark):
     """A word that only three labelled documents hold; all texts are made up for the test."""
     rows = [(i, f"calm {'vile ' if i < 3 else ''}day n{i}", int(i < 3)) for i in range(60)]

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from pitwall.llm import hard_negatives, licenses, periodic_runs
+from pitwall.llm import grid, hard_negatives, licenses, periodic_runs
 
 
 def runs_by_search(words: list, least: int = 6, turns: int = 4) -> list[tuple[int, int, int]]:
@@ -117,8 +117,8 @@ def test_hard_negatives_equal_search(spark, monkeypatch):
     want = negatives_by_search(rows, {i for i, _, _ in rows if i % 10 == 0})
     assert len(want) > 200
     assert set(map(tuple, hard_negatives.hard_negatives(table, "id % 10 = 0").collect())) == want
-    for name, value in {"HELD": 200, "LEAST_ROWS": 16, "ANCHORS": 7, "ROWS": 13, "STEP": 3}.items():
-        monkeypatch.setattr(hard_negatives, name, value)
+    for module, name, value in ((hard_negatives, "HELD", 200), (hard_negatives, "ANCHORS", 7), (hard_negatives, "STEP", 3), (grid, "LEAST_ROWS", 16), (grid, "ROWS", 13)):
+        monkeypatch.setattr(module, name, value)
     assert set(map(tuple, hard_negatives.hard_negatives(table, "id % 10 = 0").collect())) == want
     assert hard_negatives.hard_negatives(table.limit(0), "id % 10 = 0").count() == 0
     odd = spark.createDataFrame([(50, None, 1), (100, [1.0, None], 1), (150, [float("nan")], 1), (200, [float("inf")], 1), (250, [], 1)], "vec_id long, embedding array<float>, label int")
