@@ -18,6 +18,20 @@ from pitwall.sources.sinks import materialized
 from pitwall.sources.tables import read_table
 
 
+#: Benchmark items of fewer words stand in too many texts by chance to count as contamination.
+LEAST_ITEM_WORDS = 10
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, by which documents without an id, and different ones that share an id, are told apart."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", F.col("doc_id").isNull(), "text"))
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """The documents with their row key in place of the id, as the operators take them."""
+    return docs.drop("doc_id").withColumnRenamed("row_key", "doc_id")
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the labelled ones, accepts."""
     model = fit_quality(docs, read_table(spark, data_dir, "labels"))
@@ -25,36 +39,38 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.
-
-    Rows that repeat an id count as one document, so that later stages can join
-    by id. Rows without an id go.
-    """
-    kept = docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near-duplicates; of rows that repeat both id and text one stays as well."""
+    rows = with_row_key(docs)
+    kept = near_duplicates(by_key(rows)).where("kept").select(F.col("doc_id").alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without passages of earlier documents; texts left as they are where nothing repeats.
+    """Texts without passages of earlier documents; what stands around a passage stays as it is.
 
-    Documents of which nothing is left go.
+    Documents without an id count as later than all others. Documents of which nothing is left go.
     """
     other = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    cut = remove_repeats(docs, carry=other).where("n_removed < n_words or n_words = 0")
-    cut = cut.select("doc_id", F.col("kept").alias("text"), *[F.col(f"carried.{c}") for c in other])
+    last = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    rows = docs.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", last))
+    cut = remove_repeats(rows, carry=("own_id", *other)).where("n_removed < n_words or n_words = 0")
+    cut = cut.select(F.col("carried.own_id").alias("doc_id"), F.col("kept").alias("text"), *[F.col(f"carried.{c}") for c in other])
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = contamination(docs, read_table(spark, data_dir, "benchmark")).where("n_hit > 0")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no passage of a benchmark item of at least ``LEAST_ITEM_WORDS`` words."""
+    items = read_table(spark, data_dir, "benchmark").where(F.size(F.split(F.trim("text"), r"\s+")) >= LEAST_ITEM_WORDS)
+    rows = with_row_key(docs)
+    found = contamination(by_key(rows), items).where("n_hit > 0").select(F.col("doc_id").alias("row_key"))
+    return rows.join(found, "row_key", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of the mix, with ``taken``: the words it takes from each, repeats counted."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "taken")
-    return docs.join(taken, "doc_id").select(*docs.columns, "taken")
+    rows = with_row_key(docs)
+    taken = mix_sources(by_key(rows)).where("taken > 0").groupBy(F.col("doc_id").alias("row_key")).agg(F.max("taken").alias("taken"))
+    return rows.join(taken, "row_key").select(*docs.columns, "taken")
 
 
 STAGES = [
