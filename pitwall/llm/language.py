@@ -91,15 +91,15 @@ def _counts(languages: list[str]):
 
 
 def fit_language(docs: DataFrame, rows: int = FIT_ROWS) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``rows`` documents of each language.
+    """Learn from ``text`` and ``lang`` of about ``rows`` documents of each language, all where it has fewer.
 
-    Rows without an id, a text or a language are left out, and an id that repeats within a language
-    counts as one document of the bound. A rare language keeps its own words and n-grams, however frequent those of others are.
+    Rows without an id, a text or a language are left out; rows that repeat an id are drawn together. A
+    rare language keeps its own words and n-grams, however frequent those of others are.
     """
     docs = docs.where("doc_id is not null and lang is not null and text is not null").select("doc_id", "lang", "text")
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = docs.select("doc_id", "lang", drawn.alias("drawn")).where(F.col("drawn") <= rows).select("doc_id", "lang").distinct()
-    docs = docs.join(F.broadcast(chosen), ["doc_id", "lang"])  # at most ``rows`` ids a language
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("size"))  # one row a language
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
+    docs = docs.join(F.broadcast(sizes), "lang").where(place * F.col("size") < rows)
     languages = sorted(r.lang for r in docs.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], {})
