@@ -88,7 +88,9 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule]) -> D
     listed = listed.where("url is not null").select(canonical_url("url").alias("url")).distinct()
     blocks = 1 + listed.count() * BITS_PER_URL // (64 * BLOCK_WORDS)
     open_url = F.when(rule.isNull(), canonical_url("url"))  # null where a rule decides
-    pages = pages.withColumn("rule", rule).withColumn("url", open_url).withColumn("block", _block("url", blocks))
+    spread = F.pmod(F.xxhash64("host", "path"), F.lit(blocks))  # pages that need no block are dealt out evenly
+    pages = pages.withColumn("rule", rule).withColumn("url", open_url)
+    pages = pages.withColumn("block", F.when(F.col("url").isNull(), spread).otherwise(_block("url", blocks)))
     pages = pages.join(bloom_blocks(listed, blocks), "block", "left")
     possible = F.col("url").isNotNull()
     for i in range(BLOCK_WORDS):
