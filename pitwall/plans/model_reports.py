@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import evaluation as ev
+from pitwall.operators import intervals
 from pitwall.operators.versions import latest_version
 from pitwall.sources.tables import read_table
 
@@ -127,3 +128,8 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two models on the lines both scored, to tell a real difference from chance."""
     return ev.paired_models(_scored(spark, data_dir), ["upload_id", "row_no"], "podium_finish", "predicted")
+
+
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's six metrics with 95% confidence intervals."""
+    return intervals.metric_intervals(_scored(spark, data_dir), ["model"], "podium_finish", "predicted", "probability")

@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.config import LABEL, MODEL_NAMES, TEMPORAL_CUTOFF
+from pitwall.config import CATEGORICAL_FEATURES, LABEL, MODEL_NAMES, NUMERIC_FEATURES, TEMPORAL_CUTOFF
 from pitwall.operators import evaluation as ev
+from pitwall.operators import importance
 from pitwall.operators import preprocessing as pp
 from pitwall.operators.classifiers import TREE_MODELS, TrainedModel, fit_models
 from pitwall.plans.prepare import drop_incomplete, feature_table
@@ -146,6 +147,12 @@ def feature_importance_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, rank int, feature string, importance double")
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven features of all six season models by what each model loses when a feature is shuffled."""
+    models, test = _season_models(spark, data_dir, MODEL_NAMES)
+    return importance.permutation_importance(models, test, [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES], KEY, LABEL)
+
+
 def saved_model_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the six models, save each under its name, load them back and score the later seasons."""
     models, test = _season_models(spark, data_dir, MODEL_NAMES)
