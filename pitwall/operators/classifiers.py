@@ -1,19 +1,18 @@
 """The six classifiers: fitting on shared preprocessing, scoring, saving and loading by name.
 
-Five are MLlib estimators placed after the fitted preprocessing stages, so each
-saved model is one ``PipelineModel`` that scores raw feature rows. The sixth,
-distance-weighted nearest neighbours, is :class:`NeighborModel`. Preprocessing
-is fitted once on the fit rows, the assembled fit rows are stored once, and
-every estimator reads them.
+Four are MLlib estimators placed after the fitted preprocessing stages, so each
+saved model is one ``PipelineModel`` that scores raw feature rows. The others are
+distance-weighted nearest neighbours (:class:`NeighborModel`) and boosted trees
+(:class:`BoostedTrees`). Preprocessing is fitted once on the fit rows, the assembled fit
+rows are stored once, and every estimator reads them.
 
 Default settings: logistic regression with an L2 penalty
 of C = 1 on the summed log loss (``regParam = 1 / n``, unstandardised, free
 intercept); a Gini tree grown to purity (depth 30 is MLlib's limit); a
 200-tree random forest on bootstrap samples with sqrt(features) per split;
 Gaussian naive Bayes; and 100 rounds of depth-6 boosted trees at rate 0.3 on
-log loss. MLlib bins continuous thresholds (``maxBins``) and fits boosted
-trees with first-order leaf values, so those three match exact-split trees
-and second-order boosting in quality, not split for split.
+log loss, with second-order leaf values. All trees search their thresholds among
+a bounded number of ranges, so they match exact-split trees in quality, not split for split.
 """
 
 from __future__ import annotations
@@ -26,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     LogisticRegression,
     NaiveBayes,
     RandomForestClassifier,
@@ -36,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.config import LABEL, MODEL_NAMES, SEED
+from pitwall.operators.boosting import BoostedTrees, fit_boosted_trees
 from pitwall.operators.neighbors import NeighborModel, is_neighbor_model
 from pitwall.operators.preprocessing import Preprocessing, fit_preprocessing, fit_preprocessing_model, slot_importance
 
@@ -43,14 +42,14 @@ from pitwall.operators.preprocessing import Preprocessing, fit_preprocessing, fi
 TREE_BINS = 256
 # Node statistics gathered per pass over the data: a larger budget grows more nodes per pass.
 TREE_MEMORY_MB = 1024
-ROWS_PER_PARTITION = 5_000
-# The forest and the boosted trees are fitted on at most this many rows, chosen by a hash of the key.
-ENSEMBLE_FIT_ROWS = 5_000
-ENSEMBLES = ("random_forest", "boosted_trees")
+# Fit rows are cut into small partitions up to this many, beyond that into ones of a million rows.
+FIT_PARTITIONS, SMALL_PARTITION, LARGE_PARTITION = 64, 5_000, 1_000_000
+# The forest is fitted on at most this many rows unless the caller asks for more.
+FOREST_ROWS = 5_000
 TREE_MODELS = ("decision_tree", "random_forest", "boosted_trees")
 
 
-def estimator(name: str, n_fit: int, seed: int = SEED, forest_trees: int = 200, boosting_rounds: int = 100):
+def estimator(name: str, n_fit: int, seed: int = SEED, forest_trees: int = 200, tree_depth: int = 30):
     common = dict(featuresCol="features", labelCol="_label")
     if name == "logistic_regression":
         return LogisticRegression(
@@ -58,7 +57,13 @@ def estimator(name: str, n_fit: int, seed: int = SEED, forest_trees: int = 200,
         )
     if name == "decision_tree":
         return DecisionTreeClassifier(
-            maxDepth=30, maxBins=TREE_BINS, impurity="gini", seed=seed, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, **common
+            maxDepth=tree_depth,
+            maxBins=TREE_BINS,
+            impurity="gini",
+            seed=seed,
+            maxMemoryInMB=TREE_MEMORY_MB,
+            cacheNodeIds=True,
+            **common,
         )
     if name == "gaussian_nb":
         return NaiveBayes(modelType="gaussian", **common)
@@ -77,18 +82,6 @@ def estimator(name: str, n_fit: int, seed: int = SEED, forest_trees: int = 200,
             checkpointInterval=10,
             **common,
         )
-    if name == "boosted_trees":
-        return GBTClassifier(
-            maxIter=boosting_rounds,
-            maxDepth=6,
-            stepSize=0.3,
-            maxBins=TREE_BINS,
-            lossType="logistic",
-            seed=seed,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-            **common,
-        )
     raise ValueError(f"unknown model {name}")
 
 
@@ -100,11 +93,14 @@ class TrainedModel:
     prep: Preprocessing
     pipeline: PipelineModel | None = None
     neighbours: NeighborModel | None = None
+    boosted: BoostedTrees | None = None
 
     def score(self, df: DataFrame, key: str) -> DataFrame:
         """``key``, class-1 ``probability`` in [0, 1] and ``prediction`` (1 when probability > 0.5)."""
         if self.neighbours is not None:
             return self.neighbours.score(df, key).select(key, "probability", "prediction")
+        if self.boosted is not None:
+            return self.boosted.score(df, key)
         scored = self.pipeline.transform(df)
         p = vector_to_array("probability").getItem(1)
         return scored.select(key, p.alias("probability")).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
@@ -113,6 +109,8 @@ class TrainedModel:
         """Importance per source feature (tree models only), normalised to total 1."""
         if self.name not in TREE_MODELS:
             return None
+        if self.boosted is not None:
+            return self.boosted.importances()
         last = self.pipeline.stages[-1]
         return dict(slot_importance(self.prep, last.featureImportances.toArray()))
 
@@ -124,6 +122,8 @@ class TrainedModel:
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("errorifexists").json(f"{path}/preprocessing")
         if self.neighbours is not None:
             self.neighbours.save(f"{path}/neighbours")
+        elif self.boosted is not None:
+            self.boosted.save(f"{path}/boosted", spark)
         else:
             self.pipeline.write().save(f"{path}/pipeline")
 
@@ -133,6 +133,8 @@ class TrainedModel:
         prep = Preprocessing(stats={k: tuple(v) for k, v in meta["stats"].items()}, vocab=meta["vocab"])
         if is_neighbor_model(spark, f"{path}/neighbours"):
             return cls(meta["name"], prep, neighbours=NeighborModel.load(spark, f"{path}/neighbours"))
+        if meta["name"] == "boosted_trees":
+            return cls(meta["name"], prep, boosted=BoostedTrees.load(spark, f"{path}/boosted", prep))
         return cls(meta["name"], prep, pipeline=PipelineModel.load(f"{path}/pipeline"))
 
 
@@ -142,9 +144,16 @@ def fit_models(
     label: str = LABEL,
     names=MODEL_NAMES,
     prep: Preprocessing | None = None,
+    forest_rows: int = FOREST_ROWS,
+    boosting_rounds: int = 100,
+    neighbours: int = 7,
     **settings,
 ) -> dict[str, TrainedModel]:
-    """Fit preprocessing once on ``fit_rows``, then each named classifier on the same assembled rows."""
+    """Fit preprocessing once on ``fit_rows``, then each named classifier on the same assembled rows.
+
+    The forest sees at most ``forest_rows`` of them, chosen by a hash of the key.
+    ``settings`` are those of :func:`estimator`.
+    """
     from pitwall.session import shared_dir
 
     shared_dir(fit_rows.sparkSession)
@@ -154,16 +163,19 @@ def fit_models(
     n_fit = assembled.count()
     # Dealt by key and sorted: bootstrap draws follow the rows of a partition, so one seed gives
     # one forest on any cluster.
-    parts = max(1, math.ceil(n_fit / ROWS_PER_PARTITION))
+    parts = max(1, min(math.ceil(n_fit / SMALL_PARTITION), FIT_PARTITIONS), math.ceil(n_fit / LARGE_PARTITION))
     assembled = assembled.repartition(parts, key).sortWithinPartitions(key).checkpoint()
     sample = assembled
-    if n_fit > ENSEMBLE_FIT_ROWS and set(names) & set(ENSEMBLES):
-        sample = assembled.orderBy(F.xxhash64(key), key).limit(ENSEMBLE_FIT_ROWS).coalesce(1).sortWithinPartitions(key).checkpoint()
+    if n_fit > forest_rows and "random_forest" in names:
+        chosen = assembled.orderBy(F.xxhash64(key), key).limit(forest_rows)
+        sample = chosen.repartition(math.ceil(forest_rows / LARGE_PARTITION), key).sortWithinPartitions(key).checkpoint()
 
     def fitted(name: str) -> TrainedModel:
         if name == "knn":
-            return TrainedModel(name, prep, neighbours=NeighborModel.fit_rows(fit_rows, prep, key, label))
-        model = estimator(name, n_fit, **settings).fit(sample if name in ENSEMBLES else assembled)
+            return TrainedModel(name, prep, neighbours=NeighborModel.fit_rows(fit_rows, prep, key, label, neighbours))
+        if name == "boosted_trees":
+            return TrainedModel(name, prep, boosted=fit_boosted_trees(fit_rows, prep, label, boosting_rounds))
+        model = estimator(name, n_fit, **settings).fit(sample if name == "random_forest" else assembled)
         return TrainedModel(name, prep, pipeline=PipelineModel(stages=[*prep_model.stages, model]))
 
     # Most fits are many short jobs, so they run side by side.

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.preprocessing import KEY_SUFFIX, SCALED_SUFFIX, Preprocessing, scaler_statement
+from pitwall.operators.preprocessing import Preprocessing, model_arrays, model_inputs
 
 # Fit rows that travel to the tasks together: at most 11 numbers each, so about 4 MB.
 FIT_BLOCK = 50_000
@@ -37,24 +37,14 @@ SCORED_ROWS = 64
 SHARES = 64
 
 
-def _arrays(prep: Preprocessing, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Scaled numbers, and the place of each category in its vocabulary (-1: not there)."""
-    numbers = [np.asarray(rows.column(f"{c}{SCALED_SUFFIX}"), float) for c in prep.stats]
-    codes = []
-    for c, categories in prep.vocab.items():
-        place = {category: i for i, category in enumerate(categories)}
-        codes.append([place.get(x, -1) for x in rows.column(f"{c}{KEY_SUFFIX}").to_pylist()])
-    return np.stack(numbers, 1), np.array(codes, np.int64).reshape(len(codes), rows.num_rows).T
-
-
 def _nearest(prep: Preprocessing, k: int, block: pa.Table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The k nearest rows of one block for every scored row."""
-    numbers, codes = _arrays(prep, block)
+    numbers, codes = model_arrays(prep, block)
     ids, labels = block.column("_fkey").combine_chunks(), block.column("_flabel").combine_chunks()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(i, SCORED_ROWS) for batch in batches for i in range(0, batch.num_rows, SCORED_ROWS)):
-            own, own_codes = _arrays(prep, part)
+            own, own_codes = model_arrays(prep, part)
             d2 = np.zeros((len(own), len(numbers)))
             for a, b in zip(own.T, numbers.T, strict=True):
                 d2 += (a[:, None] - b) ** 2
@@ -87,23 +77,14 @@ class NeighborModel:
 
     @classmethod
     def fit_rows(cls, rows: DataFrame, prep: Preprocessing, key: str, label: str, k: int = 7) -> "NeighborModel":
-        from pyspark.ml.feature import SQLTransformer
-
-        z = [f"{c}{SCALED_SUFFIX}" for c in prep.stats]
-        keys = [f"{c}{KEY_SUFFIX}" for c in prep.vocab]
-        prepared = SQLTransformer(statement=scaler_statement(prep)).transform(rows)
-        fit = prepared.select(F.col(key).alias("_fkey"), F.col(label).cast("double").alias("_flabel"), *z, *keys)
+        inputs = model_inputs(rows, prep, key, label)
+        fit = inputs.withColumnsRenamed({key: "_fkey", label: "_flabel"}).withColumn("_flabel", F.col("_flabel").cast("double"))
         return cls(prep, fit, key, label, k, fit.count())
 
     # -- scoring -------------------------------------------------------------
 
     def _prepare_scored(self, df: DataFrame, key: str | None = None) -> DataFrame:
-        from pyspark.ml.feature import SQLTransformer
-
-        prepared = SQLTransformer(statement=scaler_statement(self.prep)).transform(df)
-        z = [f"{c}{SCALED_SUFFIX}" for c in self.prep.stats]
-        keys = [f"{c}{KEY_SUFFIX}" for c in self.prep.vocab]
-        return prepared.select(F.col(key or self.key).alias("_skey"), *z, *keys)
+        return model_inputs(df, self.prep, key or self.key).withColumnRenamed(key or self.key, "_skey")
 
     @staticmethod
     def _every(n: int) -> Column:
@@ -153,17 +134,24 @@ class NeighborModel:
     def score(self, df: DataFrame, key: str | None = None) -> DataFrame:
         """``key`` (default: the fit key's name), class-1 ``probability`` and ``prediction`` (1 when probability > 0.5)."""
         key = key or self.key
-        nb = self.neighbours(df, key)
+        return self.scores_by_k(df, [self.k], key).drop("k")
+
+    def scores_by_k(self, df: DataFrame, ks: Sequence[int], key: str | None = None) -> DataFrame:
+        """``score`` for each number of neighbours ``k`` in ``ks``, none above the model's own, from one search."""
+        key = key or self.key
+        nearest = F.row_number().over(Window.partitionBy("_skey").orderBy("_d2", "_fkey"))
+        each = F.explode(F.array(*map(F.lit, ks))).alias("k")
+        nb = self.neighbours(df, key).withColumn("_rank", nearest).select("*", each).where("_rank <= k")
         d = F.sqrt("_d2")
-        agg = nb.groupBy("_skey").agg(
+        agg = nb.groupBy("_skey", "k").agg(
             F.count_if(F.col("_d2") == 0).alias("_zero"),
             F.avg(F.when(F.col("_d2") == 0, F.col("_flabel"))).alias("_zero_mean"),
             F.sum(F.when(F.col("_d2") > 0, F.col("_flabel") / d)).alias("_num"),
             F.sum(F.when(F.col("_d2") > 0, 1.0 / d)).alias("_den"),
         )
         prob = F.when(F.col("_zero") > 0, F.col("_zero_mean")).otherwise(F.col("_num") / F.col("_den"))
-        keys = df.select(F.col(key).alias("_skey"))
-        scored = keys.join(agg, "_skey", "left").select(F.col("_skey").alias(key), prob.alias("probability"))
+        keys = df.select(F.col(key).alias("_skey"), each)
+        scored = keys.join(agg, ["_skey", "k"], "left").select(F.col("_skey").alias(key), "k", prob.alias("probability"))
         return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     # -- storage ---------------------------------------------------------------

@@ -25,6 +25,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,6 +114,22 @@ def scaler_statement(prep: Preprocessing, ids: Sequence[str] = ID_FEATURES) -> s
     return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
 
+def model_inputs(df: DataFrame, prep: Preprocessing, *columns: str) -> DataFrame:
+    """``columns`` as they are, then the scaled numbers and the category keys."""
+    prepared = SQLTransformer(statement=scaler_statement(prep)).transform(df)
+    return prepared.select(*columns, *[f"{c}{SCALED_SUFFIX}" for c in prep.stats], *[f"{c}{KEY_SUFFIX}" for c in prep.vocab])
+
+
+def model_arrays(prep: Preprocessing, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled numbers, and the place of each category in its vocabulary (-1: not there)."""
+    numbers = [np.asarray(rows.column(f"{c}{SCALED_SUFFIX}"), float) for c in prep.stats]
+    codes = []
+    for c, categories in prep.vocab.items():
+        place = {category: i for i, category in enumerate(categories)}
+        codes.append([place.get(x, -1) for x in rows.column(f"{c}{KEY_SUFFIX}").to_pylist()])
+    return np.stack(numbers, 1), np.array(codes, np.int64).reshape(len(codes), rows.num_rows).T
+
+
 def preprocessing_pipeline(prep: Preprocessing, output: str = "features") -> Pipeline:
     """Unfitted pipeline of the preprocessing stages (only the encoder sizes remain to fit)."""
     stages = [SQLTransformer(statement=scaler_statement(prep))]

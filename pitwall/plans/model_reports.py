@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import evaluation as ev
 from pitwall.operators import intervals
+from pitwall.operators.recalibration import recalibration
 from pitwall.operators.versions import latest_version
 from pitwall.sources.tables import read_table
 
@@ -133,3 +134,8 @@ def model_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's six metrics with 95% confidence intervals."""
     return intervals.metric_intervals(_scored(spark, data_dir), ["model"], "podium_finish", "predicted", "probability")
+
+
+def probability_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stored model's probabilities should read to match actual podium shares."""
+    return recalibration(_scored(spark, data_dir), ["model"], "podium_finish", "probability")
