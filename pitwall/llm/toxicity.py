@@ -1,7 +1,7 @@
 """Toxic documents by a chain of linear classifiers over informative words.
 
-The categories are learnt one after another. Each classifier sees which of some
-thousand informative words and stems a text holds, and the probabilities of the categories
+The categories are learnt one after another. Each classifier sees which informative
+words and stems a text holds, and the probabilities of the categories
 before it. In training those come from models that did not see the document
 (out-of-fold), so a later classifier does not trust them more than it should.
 """
@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm import words as w
+from pitwall.sources.sinks import materialized
 from pitwall.sources.tables import read_table
 
 #: Labelled documents that the chain is fitted on at most, chosen by a hash of their ids.
 FIT_ROWS = 20_000
-#: Most informative words kept for each category.
-WORDS = 1000
+#: Words of each category in the first trial. Each further trial doubles them, for as long as that helps on unseen documents.
+FIRST_WORDS = 125
 #: Bytes of the beginnings by which inflected and compound words are recognised as well.
 STEMS = (4, 6, 8)
 #: A document counts as toxic from this probability on.
@@ -88,8 +89,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _informative_words(docs: DataFrame, categories: Sequence[str]) -> np.ndarray:
-    """The words whose presence says most about each category, by their log-likelihood ratio."""
+def _word_counts(docs: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Documents with each word or stem, and those of each category among them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in w.slices(batch, "text")):
@@ -101,13 +102,18 @@ def _informative_words(docs: DataFrame, categories: Sequence[str]) -> np.ndarray
 
     kinds = ", ".join(f"`{c}` long" for c in ("word", "n", *categories))
     counts = docs.mapInArrow(run, kinds).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", *categories)])
+    return materialized(counts, "word_counts")
+
+
+def _informative_words(docs: DataFrame, counts: DataFrame, categories: Sequence[str], size: int) -> np.ndarray:
+    """The ``size`` words whose presence says most about each category, by their log-likelihood ratio."""
     total = docs.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
     found = [np.zeros(0, np.uint64)]
     for c in categories:
         share = max(total[c] or 0, 1) / max(total["n"], 1)
         on, off = F.col(c), F.col("n") - F.col(c)
         ratio = on * F.log((on + 0.01) / (F.col("n") * share)) + off * F.log((off + 0.01) / (F.col("n") * (1 - share) + 0.01))
-        best = counts.orderBy(ratio.desc(), "word").limit(WORDS).select("word").toArrow()
+        best = counts.orderBy(ratio.desc(), "word").limit(size).select("word").toArrow()
         found.append(best.column("word").to_numpy().view(np.uint64))
     return np.unique(np.concatenate(found))
 
@@ -116,12 +122,28 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], row
     """Learn the 0 or 1 columns ``categories`` of ``labels``, in their order, from at most ``rows`` documents.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id``. Rows of
-    labels with a null in one of these are left out.
+    labels with a null in one of these are left out, and repeated ones count as often
+    as they stand there. The number of words is the one with the least log loss on
+    documents that a model has not seen.
     """
     labels = labels.select("doc_id", *[F.col(c).cast("long").alias(c) for c in categories]).dropna()
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", *categories).limit(rows)
-    docs = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``rows`` labels
-    vocabulary = _informative_words(docs, categories)
+    docs = materialized(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity_fit")  # at most ``rows`` labels
+    counts, size = _word_counts(docs, categories), FIRST_WORDS
+    best, least = _fit_with(docs, _informative_words(docs, counts, categories, size), categories)
+    while True:
+        size *= 2
+        vocabulary = _informative_words(docs, counts, categories, size)
+        if len(vocabulary) == len(best.vocabulary):
+            return best
+        chain, loss = _fit_with(docs, vocabulary, categories)
+        if loss >= least:
+            return best
+        best, least = chain, loss
+
+
+def _fit_with(docs: DataFrame, vocabulary: np.ndarray, categories: Sequence[str]) -> tuple[Chain, float]:
+    """The chain over these words, and its log loss on documents left out of the fit."""
 
     @F.arrow_udf("array<int>")
     def held(texts: pa.Array) -> pa.Array:
@@ -135,7 +157,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], row
     n = found.num_rows
     lists = found.column("held").combine_chunks()
     text, word = np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
-    extra, weights = np.zeros((n, 0)), []
+    extra, weights, loss = np.zeros((n, 0)), [], 0.0
     fold = np.arange(n) % FOLDS
     for c in categories:
         y, own = found.column(c).to_numpy(), np.c_[extra, np.ones(n)]
@@ -149,7 +171,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], row
             model = _fit_linear(place[text[inside]], word[inside], own[rest], y[rest], len(vocabulary)) if len(rest) else weights[-1] * 0
             unseen = np.where(fold == k, _sigmoid(_product(text, word, own, model)), unseen)
         extra = np.c_[extra, unseen]
-    return Chain(tuple(categories), vocabulary, weights)
+        loss -= np.log(np.maximum(np.where(y == 1, unseen, 1 - unseen), 1e-12)).sum()
+    return Chain(tuple(categories), vocabulary, weights), loss
 
 
 def toxicity_scores(text: str, chain: Chain) -> Column:
