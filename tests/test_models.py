@@ -40,6 +40,15 @@ def test_vocabulary_orders_ids_numerically_and_unseen_is_all_zero(spark):
     assert vec[9] == [0.0] * 6 and vec[8] == got[8]
 
 
+def test_one_hot_blocks_need_no_function_per_category(spark):
+    prep = pp.Preprocessing({}, {"constructorId": [str(i) for i in range(1, 41)]})
+    rows = spark.createDataFrame([(1, 1), (2, 40), (3, 41), (4, None)], "resultId long, constructorId long")
+    coded = rows.select("resultId", pp.one_hot_array(prep).alias("onehot"))
+    assert "lambda" not in coded._jdf.queryExecution().toString()
+    got = {r.resultId: r.onehot for r in coded.collect()}
+    assert got == {1: [1.0] + [0.0] * 39, 2: [0.0] * 39 + [1.0], 3: [0.0] * 40, 4: [0.0] * 40}
+
+
 def _line(spark, xs, labels):
     return spark.createDataFrame([(i + 1, float(x), y) for i, (x, y) in enumerate(zip(xs, labels))], "resultId long, x double, podium_finish int")
 
