@@ -49,6 +49,14 @@ def test_one_hot_blocks_need_no_function_per_category(spark):
     assert got == {1: [1.0] + [0.0] * 39, 2: [0.0] * 39 + [1.0], 3: [0.0] * 40, 4: [0.0] * 40}
 
 
+def test_assembled_features_need_no_function_per_category(spark):
+    prep = pp.Preprocessing({"x": (1.0, 2.0, 2.0)}, {"constructorId": ["3", "5"], "avg_grid_last_5_cat": ["mid"]})
+    rows = spark.createDataFrame([(1, 5.0, 5, "mid"), (2, 1.0, 4, None)], "resultId long, x double, constructorId long, avg_grid_last_5_cat string")
+    coded = rows.select("resultId", pp.assembled_array(prep).alias("features"))
+    assert "lambda" not in coded._jdf.queryExecution().toString()
+    assert {r.resultId: r.features for r in coded.collect()} == {1: [2.0, 0.0, 1.0, 1.0], 2: [0.0, 0.0, 0.0, 0.0]}
+
+
 def _line(spark, xs, labels):
     return spark.createDataFrame([(i + 1, float(x), y) for i, (x, y) in enumerate(zip(xs, labels))], "resultId long, x double, podium_finish int")
 
