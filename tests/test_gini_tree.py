@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.operators import gini_tree
+from pitwall.operators import boosting, classifiers, coding, gini_tree
 from pitwall.operators.classifiers import TrainedModel, fit_models
 from pitwall.operators.preprocessing import fit_preprocessing
 
@@ -40,3 +40,17 @@ def test_tree_is_the_same_when_its_rows_exceed_one_task(spark, monkeypatch, tmp_
     assert _scores(TrainedModel.load(spark, str(tmp_path / "tree")), df) == _scores(whole, df)
     shallow = gini_tree.fit_gini_tree(df, prep, "podium_finish", depth=2)
     assert len(shallow.nodes.value) == 7
+    tops = {(r.depth, r.resultId): r.probability for r in model.trees.scores_by_depth(df, (2, 5, 0), "resultId").collect()}
+    for depth in (2, 5, 0):
+        tree = gini_tree.fit_gini_tree(df, prep, "podium_finish", depth=depth)
+        assert {(depth, key): p for key, p in _scores(tree, df).items()}.items() <= tops.items()
+
+
+def test_models_of_trees_share_their_ranges(spark, monkeypatch):
+    df = spark.createDataFrame([(i, float(i), i % 2) for i in range(20)], "resultId long, x double, podium_finish int")
+    found = []
+    for module in (boosting, gini_tree, classifiers):
+        monkeypatch.setattr(module, "value_ranges", lambda *x: found.append(coding.value_ranges(*x)) or found[-1], raising=False)
+    models = fit_models(df, names=["decision_tree", "boosted_trees"], prep=fit_preprocessing(df, ("x",), ()), boosting_rounds=1)
+    assert len(found) == 1
+    assert [m.trees.ranges for m in models.values()] == 2 * found
