@@ -67,3 +67,19 @@ def test_one_team_with_most_rows_of_a_round_is_numbered_in_ranges(spark):
     for team in (2, 6):
         own = got.where(F.col("team") == team).orderBy("driverId").collect()
         assert [r.n for r in own] == list(range(len(own)))
+
+
+def test_numbered_rows_are_sorted_once(spark):
+    rows = spark.createDataFrame([(1, 5, 2020, 1, 7), (2, 5, 2020, 1, 6), (3, 5, None, 1, 6), (4, 5, 2019, 2, 9)], "key long, e long, year long, round long, sub long")
+    rows = rows.withColumn("payload", rows.key * 10)
+    got = earlier_rows(rows, "e", ("year", "round"), "sub", "key", "n")
+    assert {r.key: (r.n, r.year, r.payload) for r in got.collect()} == {1: (2, 2020, 10), 2: (1, 2020, 20), 3: (3, None, 30), 4: (0, 2019, 40)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = earlier_rows(rows, "e", ("year", "round"), "sub", "key", "n")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    join, rows_side = plan[plan.index("SortMergeJoin") :].split("\n")[:2]
+    assert "Sort" not in rows_side, join
